@@ -1 +1,284 @@
-ORACLES = {}
+"""Reference SQL (DuckDB dialect) stating what each warehouse and report job returns.
+
+Each constant is a complete query over the source tables registered as views
+named ``shop_customers``, ``products``, ``shop_orders``, ``order_lines``,
+``dump_lines`` and ``csv_lines``. The tests run them in DuckDB and compare
+with the Spark jobs. They restate the rules independently of the Spark code:
+plain joins and window functions, no shared helpers beyond the cleaning
+prelude below. The calendar is 2021-01-01 .. 2022-12-31 and reports are
+unfiltered, as the jobs' defaults.
+"""
+
+from __future__ import annotations
+
+from ledgerlake.functions.text import MISSING_TOKENS, STRIP_CHARS
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_CASED = r"\p{Ll}\p{Lu}\p{Lt}"
+
+
+def _nm(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
+
+
+def _strip(c: str) -> str:
+    return f"trim({c}, '{STRIP_CHARS}')"
+
+
+def _title(c: str) -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({c}, '[{_CASED}]+|[^{_CASED}]+'), "
+        "lambda p: upper(p[1]) || lower(p[2:])), '')"
+    )
+
+
+_CUSTOMER_COLS = ("customer_id", "first_name", "last_name", "email", "phone_number", "address", "city", "state", "zip_code")
+_PRODUCT_COLS = ("product_id", "product_name", "product_description", "product_category", "product_brand", "product_price", "product_quantity")
+_ORDER_COLS = ("order_id", "customer_id", "order_date", "order_status", "shipping_address", "billing_address")
+_LINE_COLS = ("order_item_id", "order_id", "product_id", "product_name", "product_price", "quantity")
+_CUSTOMER_STR = {"first_name", "last_name", "email", "phone_number", "address", "city", "state", "zip_code"}
+_PRODUCT_STR = {"product_name", "product_description", "product_category", "product_brand"}
+_ORDER_STR = {"order_status", "shipping_address", "billing_address"}
+_LINE_STR = {"product_name"}
+
+
+def _norm_select(cols, strs, table):
+    return "SELECT " + ", ".join(_nm(c) if c in strs else c for c in cols) + f" FROM {table}"
+
+
+def _not_null(cols, alias=""):
+    return " AND ".join(f"{alias}{c} IS NOT NULL" for c in cols)
+
+
+# Cleaning prelude: normalized sources, the four dimensions, the fact and the
+# report's selected lines.
+_PRELUDE = f"""
+nc AS ({_norm_select(_CUSTOMER_COLS, _CUSTOMER_STR, 'shop_customers')}),
+np AS ({_norm_select(_PRODUCT_COLS, _PRODUCT_STR, 'products')}),
+no AS ({_norm_select(_ORDER_COLS, _ORDER_STR, 'shop_orders')}),
+nl AS ({_norm_select(_LINE_COLS, _LINE_STR, 'order_lines')}),
+customer_dim AS (
+  SELECT customer_id,
+         {_title(_strip('first_name'))} || ' ' || {_title(_strip('last_name'))} AS full_name,
+         phone_number, lower({_strip('email')}) AS email, address
+  FROM nc WHERE {_not_null(_CUSTOMER_COLS)}),
+product_dim AS (
+  SELECT product_id, product_name, product_brand, product_category, product_price
+  FROM np WHERE {_not_null(_PRODUCT_COLS)}),
+order_dim AS (
+  SELECT o.order_id, o.order_date, o.customer_id, l.product_id, o.order_status, l.product_price, l.quantity
+  FROM no o JOIN nl l ON o.order_id = l.order_id
+  WHERE {_not_null(_ORDER_COLS, 'o.')} AND {_not_null(_LINE_COLS, 'l.')}),
+cal AS (
+  SELECT CAST(d AS DATE) AS date, CAST(day(d) AS INT) AS day, CAST(month(d) AS INT) AS month,
+         CAST(quarter(d) AS INT) AS quarter, CAST(year(d) AS INT) AS year, monthname(d) AS month_name,
+         dayname(d) AS dayName, CAST(isodow(d) - 1 AS INT) AS dayOfWeek, CAST(day(d) AS INT) AS dayOfMonth
+  FROM range(DATE '2021-01-01', DATE '2023-01-01', INTERVAL 1 DAY) t(d)),
+missing AS (
+  SELECT DISTINCT order_date AS date FROM order_dim o
+  WHERE order_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cal WHERE cal.date = o.order_date)),
+sales_fact AS (
+  SELECT order_date AS date, order_id, product_id, customer_id,
+         CAST(quantity * product_price AS DECIMAL(19,4)) AS total_amount
+  FROM order_dim
+  WHERE product_id IN (SELECT product_id FROM product_dim) AND customer_id IN (SELECT customer_id FROM customer_dim)),
+detail AS (
+  SELECT f.date, p.product_name, p.product_category, p.product_brand, c.full_name, d.quarter, f.total_amount
+  FROM sales_fact f JOIN product_dim p ON f.product_id = p.product_id
+  JOIN customer_dim c ON f.customer_id = c.customer_id
+  LEFT JOIN cal d ON d.date = f.date)
+"""
+
+
+def _q(body: str) -> str:
+    return f"WITH {_PRELUDE.strip()}\n{body.strip()}\n"
+
+
+def _monthly(keys: tuple[str, ...]) -> str:
+    k = ", ".join(keys)
+    kc = (k + ", ") if keys else ""
+    join_keys = "".join(f" AND s.{c} IS NOT DISTINCT FROM m.{c}" for c in keys)
+    group = f"GROUP BY {k}" if keys else ""
+    sel = "".join(f"s.{c}, " for c in keys)
+    return _q(f"""
+, m AS (SELECT {kc}last_day(date) AS month_end, SUM(total_amount) AS total FROM detail GROUP BY ALL),
+b AS (SELECT {kc}min(month_end) AS lo, max(month_end) AS hi FROM m {group}),
+s AS (SELECT {kc}last_day(CAST(unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+        CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM b WHERE lo IS NOT NULL)
+SELECT {sel}s.month_end, CAST(COALESCE(m.total, 0) AS DECIMAL(29,4)) AS total_amount
+FROM s LEFT JOIN m ON s.month_end = m.month_end{join_keys}
+""")
+
+
+NORMALIZE_MISSING_SQL = _q("SELECT * FROM nc")
+CUSTOMER_DIM_SQL = _q("SELECT * FROM customer_dim")
+PRODUCT_DIM_SQL = _q("SELECT * FROM product_dim")
+ORDER_DIM_SQL = _q("SELECT * FROM order_dim")
+EXTRACT_ORDER_LINES_SQL = """
+SELECT o.order_id, o.customer_id, o.order_date, o.order_status, o.shipping_address, o.billing_address,
+       l.order_item_id, l.product_id, l.product_name, l.product_price, l.quantity
+FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+"""
+DATE_DIM_SQL = _q("SELECT * FROM cal")
+MISSING_DATES_SQL = _q("SELECT date FROM missing")
+BACKFILL_DATES_SQL = _q("""
+SELECT * FROM cal
+UNION ALL
+SELECT date, NULL::INT, NULL::INT, NULL::INT, NULL::INT, NULL::VARCHAR, NULL::VARCHAR, NULL::INT, NULL::INT FROM missing
+""")
+DERIVED_CALENDAR_SQL = _q("""
+SELECT * FROM cal
+UNION ALL
+SELECT date, CAST(day(date) AS INT), CAST(month(date) AS INT), CAST(quarter(date) AS INT), CAST(year(date) AS INT),
+       monthname(date), dayname(date), CAST(isodow(date) - 1 AS INT), CAST(day(date) AS INT) FROM missing
+""")
+SALES_FACT_SQL = _q("SELECT * FROM sales_fact")
+CHECK_FOREIGN_KEYS_SQL = _q("""
+SELECT 'date' AS "constraint", CAST(count(*) FILTER (WHERE date IS NOT NULL AND date NOT IN (SELECT date FROM cal)) AS BIGINT) AS violations FROM sales_fact
+UNION ALL
+SELECT 'customer_id', CAST(count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customer_dim)) AS BIGINT) FROM sales_fact
+UNION ALL
+SELECT 'product_id', CAST(count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_dim)) AS BIGINT) FROM sales_fact
+""")
+SALES_DETAIL_SQL = _q("SELECT * FROM detail")
+MONTHLY_SALES_SQL = _monthly(())
+MONTHLY_SALES_BY_CATEGORY_SQL = _monthly(("product_category",))
+MONTHLY_SALES_BY_BRAND_SQL = _monthly(("product_brand",))
+MONTHLY_SALES_BY_CUSTOMER_SQL = _monthly(("full_name",))
+DAILY_SALES_SQL = _q("""
+SELECT date, CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount, count(*) AS line_count FROM detail GROUP BY date
+""")
+SALES_BY_CATEGORY_QUARTER_SQL = _q("""
+SELECT quarter, product_category, CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount
+FROM detail WHERE quarter IS NOT NULL AND product_category IS NOT NULL
+GROUP BY quarter, product_category ORDER BY quarter, product_category
+""")
+SALES_BY_CATEGORY_QUARTER_YEAR_SQL = _q("""
+SELECT CAST(year(date) AS INT) AS year, CAST(quarter(date) AS INT) AS quarter, product_category,
+       CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount
+FROM detail WHERE date IS NOT NULL GROUP BY ALL
+""")
+LINES_BY_BRAND_SQL = _q("""
+SELECT product_brand, count(*) AS line_count FROM detail WHERE product_brand IS NOT NULL
+GROUP BY product_brand ORDER BY line_count DESC, product_brand
+""")
+LINES_BY_CATEGORY_SQL = _q("""
+SELECT product_category, count(*) AS line_count FROM detail WHERE product_category IS NOT NULL
+GROUP BY product_category ORDER BY line_count DESC, product_category
+""")
+SHARE_OF_LINES_SQL = _q("""
+, counts AS (
+  SELECT 'brand' AS dimension, product_brand AS label, count(*) AS line_count FROM detail WHERE product_brand IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'category', product_category, count(*) FROM detail WHERE product_category IS NOT NULL GROUP BY 2)
+SELECT dimension, label, line_count, CAST(line_count AS DOUBLE) / SUM(line_count) OVER (PARTITION BY dimension) AS share FROM counts
+""")
+DISTINCT_SALES_SQL = _q("""
+SELECT DISTINCT product_name, product_category, product_brand, full_name, date AS order_date, quarter, total_amount
+FROM detail ORDER BY order_date
+""")
+FILTER_OPTIONS_SQL = _q("""
+, vals AS (
+  SELECT 1 AS r, 'product' AS field, product_name AS value FROM detail
+  UNION SELECT 2, 'customer', full_name FROM detail
+  UNION SELECT 3, 'category', product_category FROM detail
+  UNION SELECT 4, 'brand', product_brand FROM detail),
+opts AS (
+  SELECT r, field, false AS is_all, value FROM vals WHERE value IS NOT NULL
+  UNION ALL SELECT * FROM (VALUES (1, 'product', true, 'All'), (2, 'customer', true, 'All'),
+                                  (3, 'category', true, 'All'), (4, 'brand', true, 'All')) t(r, field, is_all, value))
+SELECT field, is_all, value FROM opts ORDER BY r, is_all DESC, value
+""")
+DATE_BOUNDS_SQL = _q("SELECT min(date) AS first_date, max(date) AS last_date FROM detail")
+SALES_ROLLUP_SQL = _q("""
+SELECT date, quarter, product_category, product_brand, count(*) AS line_count,
+       CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount
+FROM detail GROUP BY ALL
+""")
+OUT_OF_CALENDAR_SALES_SQL = _q("""
+SELECT date, count(*) AS line_count, CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount
+FROM sales_fact WHERE date NOT IN (SELECT date FROM cal) GROUP BY date
+""")
+WAREHOUSE_RECONCILIATION_SQL = _q("""
+SELECT (SELECT count(*) FROM sales_fact) AS fact_rows,
+       (SELECT CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(29,4)) FROM sales_fact) AS fact_total,
+       (SELECT CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(29,4)) FROM detail) AS monthly_total,
+       (SELECT CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(29,4)) FROM detail) AS daily_total,
+       (SELECT CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(29,4)) FROM detail
+          WHERE quarter IS NOT NULL AND product_category IS NOT NULL) AS category_quarter_total,
+       (SELECT CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(29,4)) FROM sales_fact
+          WHERE date NOT IN (SELECT date FROM cal)) AS unquartered_total
+""")
+ORPHAN_ORDER_LINES_SQL = """
+SELECT l.* FROM order_lines l WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
+"""
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT o.* FROM shop_orders o WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = o.order_id)
+"""
+PRICE_DEVIATION_LINES_SQL = """
+SELECT l.order_item_id, l.order_id, l.product_id, l.product_price AS line_price, p.product_price AS catalogue_price,
+       CAST(l.product_price - p.product_price AS DECIMAL(20,4)) AS difference
+FROM order_lines l JOIN products p ON l.product_id = p.product_id
+WHERE l.product_price IS NOT NULL AND p.product_price IS NOT NULL AND l.product_price <> p.product_price
+"""
+SHARED_NAME_GROUPS_SQL = _q("""
+SELECT 'product' AS kind, product_name AS name, count(DISTINCT product_id) AS key_count
+FROM product_dim GROUP BY product_name HAVING count(DISTINCT product_id) >= 2
+UNION ALL
+SELECT 'customer', full_name, count(DISTINCT customer_id) FROM customer_dim GROUP BY full_name HAVING count(DISTINCT customer_id) >= 2
+""")
+LATE_ORDERS_SQL = """
+WITH hw AS (
+  SELECT order_id, order_date,
+         max(order_date) OVER (ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM shop_orders)
+SELECT order_id, order_date, high_water, CAST(high_water - order_date AS INT) AS lag_days
+FROM hw WHERE order_date IS NOT NULL AND high_water - order_date > 7
+"""
+CLEANING_REJECTS_SQL = _q("""
+, counts AS (
+  SELECT 'customer_dim' AS step, (SELECT count(*) FROM shop_customers) AS input_rows, (SELECT count(*) FROM customer_dim) AS kept_rows
+  UNION ALL SELECT 'product_dim', (SELECT count(*) FROM products), (SELECT count(*) FROM product_dim)
+  UNION ALL SELECT 'order_dim', (SELECT count(*) FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id),
+                   (SELECT count(*) FROM order_dim)
+  UNION ALL SELECT 'sales_fact', (SELECT count(*) FROM order_dim), (SELECT count(*) FROM sales_fact))
+SELECT step, input_rows, kept_rows, input_rows - kept_rows AS dropped_rows FROM counts
+""")
+
+# Query name -> reference SQL.
+ORACLES = {
+    "normalize_missing": NORMALIZE_MISSING_SQL,
+    "customer_dim": CUSTOMER_DIM_SQL,
+    "product_dim": PRODUCT_DIM_SQL,
+    "extract_order_lines": EXTRACT_ORDER_LINES_SQL,
+    "order_dim": ORDER_DIM_SQL,
+    "date_dim": DATE_DIM_SQL,
+    "missing_dates": MISSING_DATES_SQL,
+    "backfill_dates": BACKFILL_DATES_SQL,
+    "derived_calendar": DERIVED_CALENDAR_SQL,
+    "sales_fact": SALES_FACT_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "sales_detail": SALES_DETAIL_SQL,
+    "monthly_sales": MONTHLY_SALES_SQL,
+    "monthly_sales_by_category": MONTHLY_SALES_BY_CATEGORY_SQL,
+    "monthly_sales_by_brand": MONTHLY_SALES_BY_BRAND_SQL,
+    "monthly_sales_by_customer": MONTHLY_SALES_BY_CUSTOMER_SQL,
+    "daily_sales": DAILY_SALES_SQL,
+    "sales_by_category_quarter": SALES_BY_CATEGORY_QUARTER_SQL,
+    "sales_by_category_quarter_year": SALES_BY_CATEGORY_QUARTER_YEAR_SQL,
+    "lines_by_brand": LINES_BY_BRAND_SQL,
+    "lines_by_category": LINES_BY_CATEGORY_SQL,
+    "share_of_lines": SHARE_OF_LINES_SQL,
+    "distinct_sales": DISTINCT_SALES_SQL,
+    "filter_options": FILTER_OPTIONS_SQL,
+    "date_bounds": DATE_BOUNDS_SQL,
+    "sales_rollup": SALES_ROLLUP_SQL,
+    "out_of_calendar_sales": OUT_OF_CALENDAR_SALES_SQL,
+    "warehouse_reconciliation": WAREHOUSE_RECONCILIATION_SQL,
+    "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
+    "orders_without_lines": ORDERS_WITHOUT_LINES_SQL,
+    "price_deviation_lines": PRICE_DEVIATION_LINES_SQL,
+    "shared_name_groups": SHARED_NAME_GROUPS_SQL,
+    "late_orders": LATE_ORDERS_SQL,
+    "cleaning_rejects": CLEANING_REJECTS_SQL,
+}
