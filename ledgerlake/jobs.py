@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake import schemas
 from ledgerlake.functions.text import normalize_missing
 from ledgerlake.operators import audits
 from ledgerlake.operators import calendar as cal
@@ -18,6 +19,7 @@ from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators.fact import fact_key_violations
 from ledgerlake.plans import report
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, refresh_warehouse
+from ledgerlake.sources import csv_drop, insert_dump, staging
 from ledgerlake.sources.tables import read_sources, read_table
 from ledgerlake.workspace import ensure_checkpoint_dir, fresh_dir
 
@@ -216,3 +218,46 @@ def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.cleaning_rejects(
         spark, s.customer, s.product, s.orders, s.order_items, fresh_dir(spark, "quarantine")
     )
+
+
+# --- raw deliveries and staging ---------------------------------------------
+
+
+def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed order rows of every delivered orders CSV file."""
+    return csv_drop.read_delivered(read_table(spark, source_dir, "csv_lines"), "orders.csv", schemas.ORDERS)
+
+
+def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension written as header CSV and read back."""
+    path = fresh_dir(spark, "csv_sink")
+    csv_drop.write_csv(customer_dim(spark, source_dir), path)
+    return csv_drop.read_csv(spark, path, schemas.CUSTOMER_DIM)
+
+
+def ingest_csv_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csv_drop.ingest_csv_drop(read_table(spark, source_dir, "csv_lines"), fresh_dir(spark, "operational"))
+
+
+def load_insert_dump(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    classified = insert_dump.classify(read_table(spark, source_dir, "dump_lines")).checkpoint(eager=True)
+    return insert_dump.load_insert_dump(classified, fresh_dir(spark, "dump_tables"))
+
+
+def dump_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insert_dump.table_rows(insert_dump.classify(read_table(spark, source_dir, "dump_lines")), "order-item")
+
+
+def export_insert_dump(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product catalogue as INSERT lines, written as text and read back."""
+    path = fresh_dir(spark, "product_dump")
+    insert_dump.write_dump(insert_dump.insert_statements(read_table(spark, source_dir, "product"), "product"), path)
+    return spark.read.text(path).withColumnRenamed("value", "statement")
+
+
+def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-table typed staging copies of the four operational tables."""
+    s = read_sources(spark, source_dir)
+    tables = {"customer": s.customer, "product": s.product, "orders": s.orders, "order_items": s.order_items}
+    return staging.extract_to_staging(spark, tables, fresh_dir(spark, "staging"))
