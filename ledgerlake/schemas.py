@@ -5,43 +5,71 @@ Ids are ``BIGINT``; money is ``DECIMAL(19,4)`` everywhere and never a float.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
 
-CUSTOMER = StructType.fromDDL(
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_SIMPLE = {"BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DATE": DateType()}
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", name)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[name]
+
+
+def _ddl(ddl: str) -> StructType:
+    """A nullable StructType from ``"name TYPE, ..."`` (no session needed)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl):
+        name, type_name = part.split()
+        fields.append(StructField(name, _type(type_name), True))
+    return StructType(fields)
+
+
+CUSTOMER = _ddl(
     "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, phone_number STRING, "
     "address STRING, city STRING, state STRING, zip_code STRING"
 )
-PRODUCT = StructType.fromDDL(
+PRODUCT = _ddl(
     "product_id BIGINT, product_name STRING, product_description STRING, product_category STRING, "
     "product_brand STRING, product_price DECIMAL(19,4), product_quantity INT"
 )
-ORDERS = StructType.fromDDL(
+ORDERS = _ddl(
     "order_id BIGINT, customer_id BIGINT, order_date DATE, order_status STRING, "
     "shipping_address STRING, billing_address STRING"
 )
-ORDER_ITEMS = StructType.fromDDL(
+ORDER_ITEMS = _ddl(
     "order_item_id BIGINT, order_id BIGINT, product_id BIGINT, product_name STRING, "
     "product_price DECIMAL(19,4), quantity INT"
 )
-DUMP_LINES = StructType.fromDDL("line_no BIGINT, statement STRING")
-CSV_LINES = StructType.fromDDL("file_name STRING, line_no BIGINT, line STRING")
+DUMP_LINES = _ddl("line_no BIGINT, statement STRING")
+CSV_LINES = _ddl("file_name STRING, line_no BIGINT, line STRING")
 
-CUSTOMER_DIM = StructType.fromDDL(
+CUSTOMER_DIM = _ddl(
     "customer_id BIGINT, full_name STRING, phone_number STRING, email STRING, address STRING"
 )
-PRODUCT_DIM = StructType.fromDDL(
+PRODUCT_DIM = _ddl(
     "product_id BIGINT, product_name STRING, product_brand STRING, product_category STRING, "
     "product_price DECIMAL(19,4)"
 )
-ORDER_DIM = StructType.fromDDL(
+ORDER_DIM = _ddl(
     "order_id BIGINT, order_date DATE, customer_id BIGINT, product_id BIGINT, order_status STRING, "
     "product_price DECIMAL(19,4), quantity INT"
 )
-DATE_DIM = StructType.fromDDL(
+DATE_DIM = _ddl(
     "date DATE, day INT, month INT, quarter INT, year INT, month_name STRING, dayName STRING, "
     "dayOfWeek INT, dayOfMonth INT"
 )
-SALES_FACT = StructType.fromDDL(
+SALES_FACT = _ddl(
     "date DATE, order_id BIGINT, product_id BIGINT, customer_id BIGINT, total_amount DECIMAL(19,4)"
 )
 

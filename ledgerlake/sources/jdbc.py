@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict | None = None):
-    """``(min, max)`` of ``key`` in ``table``, computed by the database."""
-    query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
+def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict | None = None, quote: str = '"'):
+    """``(min, max)`` of ``key`` in ``table``, computed by the database.
+
+    ``quote`` wraps the column name (``"`` for ANSI databases, a backquote for MySQL).
+    """
+    q = f"{quote}{key}{quote}"
+    query = f"(SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
     return row[0], row[1]
 
@@ -26,20 +30,21 @@ def read_table(
     key: str | None = None,
     num_partitions: int = 8,
     properties: dict | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Read a whole table, in ``num_partitions`` key ranges when ``key`` is given."""
     props = dict(properties or {})
     if key is None or num_partitions <= 1:
         return spark.read.jdbc(url, table, properties=props)
-    lo, hi = key_bounds(spark, url, table, key, props)
-    if lo is None:
+    lo, hi = key_bounds(spark, url, table, key, props, quote)
+    if lo is None or lo == hi:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
         url,
         table,
-        column=key,
+        column=f"{quote}{key}{quote}",
         lowerBound=int(lo),
-        upperBound=int(hi) + 1,
+        upperBound=int(hi),
         numPartitions=num_partitions,
         properties=props,
     )
