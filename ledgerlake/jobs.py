@@ -17,10 +17,13 @@ from ledgerlake.operators import audits
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators.fact import fact_key_violations
-from ledgerlake.plans import report
+from ledgerlake.plans import generate, report
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
-from ledgerlake.sources.tables import read_sources, read_table
+from ledgerlake.sources.tables import TABLE_FILES, read_sources, read_table
+from ledgerlake.streaming import deliveries
+from ledgerlake.streaming import sales as sales_stream
+from ledgerlake.streaming.sources import read_stream
 from ledgerlake.workspace import ensure_checkpoint_dir, fresh_dir
 
 
@@ -261,3 +264,103 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     tables = {"customer": s.customer, "product": s.product, "orders": s.orders, "order_items": s.order_items}
     return staging.extract_to_staging(spark, tables, fresh_dir(spark, "staging"))
+
+
+# --- synthetic sources ------------------------------------------------------
+#
+# The generators read their target table only for its schema: the rows they
+# produce have that table's columns and types, ready to be appended to it.
+
+
+def gen_customers(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
+    target = read_table(spark, source_dir, "customer")
+    return generate.conform_to(generate.gen_customers(spark, n, seed), target.schema)
+
+
+def gen_products(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 0) -> DataFrame:
+    target = read_table(spark, source_dir, "product")
+    return generate.conform_to(generate.gen_products(spark, n, seed), target.schema)
+
+
+def gen_orders(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 0, customer_id: int = 1) -> DataFrame:
+    target = read_table(spark, source_dir, "orders")
+    return generate.conform_to(generate.gen_orders(spark, n, seed, customer_id), target.schema)
+
+
+def gen_order_items(spark: SparkSession, source_dir: str, n_orders: int = 50, n_products: int = 50, seed: int = 0) -> DataFrame:
+    target = read_table(spark, source_dir, "order_items")
+    items = generate.gen_order_items(
+        generate.gen_orders(spark, n_orders, seed), generate.gen_products(spark, n_products, seed), n_products, seed
+    )
+    return generate.conform_to(items, target.schema)
+
+
+def generate_source_dump(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
+    """A generated source set written as an INSERT dump (text files, in line order)."""
+    target = read_table(spark, source_dir, "dump_lines")
+    dump = generate.conform_to(generate.source_dump(spark, seed), target.schema)
+    insert_dump.write_dump(dump.orderBy("line_no"), fresh_dir(spark, "source_dump"))
+    return dump
+
+
+# --- streams ----------------------------------------------------------------
+#
+# Each job runs its stream over everything that has arrived (available-now
+# trigger), waits for it, and returns the result tables read back. Output and
+# progress live under a fresh folder in the shared checkpoint directory.
+
+
+def _source_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{TABLE_FILES[name]}.parquet"
+
+
+def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, _source_path(source_dir, name), schemas.SOURCE_SCHEMAS[name])
+
+
+def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream_fact_append")
+    s = read_sources(spark, source_dir)
+    cal.date_dim(spark).write.parquet(f"{root}/calendar")
+    query = sales_stream.start_fact_append(
+        spark,
+        _stream(spark, source_dir, "order_items"),
+        s.orders,
+        dims.product_dim(s.product),
+        dims.customer_dim(s.customer),
+        f"{root}/calendar",
+        f"{root}/out",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return sales_stream.read_fact(spark, f"{root}/out")
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream_daily_sales")
+    s = read_sources(spark, source_dir)
+    query = sales_stream.start_daily_sales(
+        spark,
+        _stream(spark, source_dir, "order_items"),
+        s.orders,
+        dims.product_dim(s.product),
+        dims.customer_dim(s.customer),
+        f"{root}/daily",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/daily")
+
+
+def stream_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream_dump_ingest")
+    query = deliveries.start_dump_ingest(spark, _stream(spark, source_dir, "dump_lines"), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return deliveries.dump_counts(spark, f"{root}/out")
+
+
+def stream_csv_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream_csv_drop_ingest")
+    query = deliveries.start_csv_drop_ingest(spark, _stream(spark, source_dir, "csv_lines"), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return deliveries.csv_drop_status(spark, f"{root}/out")

@@ -114,17 +114,23 @@ def read_delivered(csv_lines: DataFrame, file: str, schema: StructType, normaliz
     return bind_by_header(csv_lines, file, schema, normalize).select(*[f.name for f in schema.fields])
 
 
-def delivery_manifest(csv_lines: DataFrame) -> DataFrame:
+def file_counts(csv_lines: DataFrame) -> DataFrame:
+    """``file_name, row_count``: records after the header, per delivered file."""
+    return csv_lines.groupBy("file_name").agg(
+        F.sum(F.when(F.col("line_no") > 1, 1).otherwise(0)).cast("bigint").alias("row_count")
+    )
+
+
+def manifest_from_counts(per_file: DataFrame) -> DataFrame:
     """Per folder and expected file: ``folder, file, table_name, load_order, status, row_count``.
 
-    ``row_count`` is the number of records after the header; a file the
-    folder lacks is ``missing`` with 0 rows.
+    ``per_file`` has one row per delivered file (``file_name, row_count``); a
+    file the folder lacks is ``missing`` with 0 rows.
     """
-    per_file = csv_lines.groupBy("file_name").agg(
-        F.sum(F.when(F.col("line_no") > 1, 1).otherwise(0)).cast("bigint").alias("row_count")
-    ).select(folder_of(F.col("file_name")).alias("folder"), base_name(F.col("file_name")).alias("file"), "row_count")
-    folders = per_file.select("folder").distinct()
-    expected = folders.select(
+    files = per_file.select(
+        folder_of(F.col("file_name")).alias("folder"), base_name(F.col("file_name")).alias("file"), "row_count"
+    )
+    expected = files.select("folder").distinct().select(
         "folder",
         F.explode(
             F.array(
@@ -135,7 +141,7 @@ def delivery_manifest(csv_lines: DataFrame) -> DataFrame:
             )
         ).alias("e"),
     ).select("folder", "e.file", "e.table_name", "e.load_order")
-    joined = expected.join(per_file, ["folder", "file"], "left")
+    joined = expected.join(files, ["folder", "file"], "left")
     return joined.select(
         "folder",
         "file",
@@ -146,6 +152,11 @@ def delivery_manifest(csv_lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_manifest(csv_lines: DataFrame) -> DataFrame:
+    """``manifest_from_counts`` over the records of ``csv_lines``."""
+    return manifest_from_counts(file_counts(csv_lines))
+
+
 def ingest_csv_drop(csv_lines: DataFrame, target_root: str) -> DataFrame:
     """Append every delivered file to its operational table, in load order.
 
