@@ -32,8 +32,9 @@ def warehouse(spark: SparkSession, source_dir: str, derive: bool = False) -> War
 
 
 def selected_lines(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
+    """The report's selected lines, built from the sources in one pass (see ``report.sales_lines``)."""
     w = warehouse(spark, source_dir)
-    return report.sales_detail(w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar, sales_filter)
+    return report.sales_lines(w.order_dim, w.product_dim, w.customer_dim, w.base_calendar, sales_filter)
 
 
 # --- staging and dimensions -------------------------------------------------

@@ -17,6 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.fact import line_amount
 from ledgerlake.operators.gapfill import TOTAL, monthly_totals
 
 ALL = "All"
@@ -126,6 +127,30 @@ def sales_detail(
     )
 
 
+def sales_lines(
+    order_dim: DataFrame,
+    product_dim: DataFrame,
+    customer_dim: DataFrame,
+    calendar: DataFrame,
+    sales_filter: SalesFilter | None = None,
+    derive_quarter: bool = False,
+) -> DataFrame:
+    """``sales_detail`` computed straight from the order-line dimension.
+
+    The fact keeps an order line when its product and customer are in their
+    dimensions, and the report then joins those same dimensions for their
+    attributes. A semi-join followed by an inner join on the same key gives
+    exactly the rows of the inner join alone, so this builds the selected
+    lines with one join per dimension and prices them on the way, instead of
+    materialising the fact and joining each dimension twice.
+    """
+    f = sales_filter or SalesFilter()
+    priced = order_dim.select(
+        F.col("order_date").alias("date"), "product_id", "customer_id", line_amount().alias("total_amount")
+    )
+    return sales_detail(priced, product_dim, customer_dim, calendar, f, derive_quarter)
+
+
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Monthly revenue of the selected lines, empty months inside the span filled with 0."""
     return monthly_totals(lines).orderBy("month_end")
