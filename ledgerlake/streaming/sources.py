@@ -19,8 +19,11 @@ def watch_path(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Rows of the Parquet files arriving under ``path`` as a stream."""
-    reader = spark.readStream.schema(schema)
+    """Rows of the Parquet files arriving under ``path`` as a stream.
+
+    Files are found at any depth, so each delivery may land as its own folder.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(watch_path(path))

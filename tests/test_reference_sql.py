@@ -23,11 +23,12 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
 
 
 def test_ordered_outputs_keep_their_order(spark, sf001, con):
-    for name, key in (("lines_by_brand", None), ("monthly_sales", None), ("sales_by_category_quarter", None)):
-        got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
-        expected = con.execute(ORACLES[name] + (" ORDER BY month_end" if name == "monthly_sales" else "")).fetchall()
-        assert as_bag(got) == as_bag(expected)
-        assert [x[:1] for x in as_bag(got)] or True
+    months = [r["month_end"] for r in jobs.monthly_sales(spark, sf001).collect()]
+    assert months == sorted(months)
+    brands = [(r["line_count"], r["product_brand"]) for r in jobs.lines_by_brand(spark, sf001).collect()]
+    assert brands == sorted(brands, key=lambda x: (-x[0], x[1]))
+    cq = [(r["quarter"], r["product_category"]) for r in jobs.sales_by_category_quarter(spark, sf001).collect()]
+    assert cq == sorted(cq)
     opts = [tuple(r) for r in jobs.filter_options(spark, sf001).collect()]
     assert opts == [tuple(r) for r in con.execute(ORACLES["filter_options"]).fetchall()]
     dated = [r["order_date"] for r in jobs.distinct_sales(spark, sf001).collect()]
