@@ -8,6 +8,7 @@ from ledgerlake.functions.text import (
     flatten_lines,
     normalize_missing,
     null_if_missing,
+    round_money,
     sql_quote,
     strip,
     title_case,
@@ -24,6 +25,7 @@ __all__ = [
     "normalize_missing",
     "null_attributes",
     "null_if_missing",
+    "round_money",
     "sql_quote",
     "strip",
     "title_case",

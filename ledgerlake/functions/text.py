@@ -109,6 +109,11 @@ def flatten_lines(c: Column | str, sep: str = ", ") -> Column:
     return F.regexp_replace(_col(c), r"\r\n|\r|\n", sep)
 
 
+def round_money(c: Column | str, digits: int = 2) -> Column:
+    """Round half to even to ``digits`` decimals, as Python's ``round`` does."""
+    return F.bround(_col(c), digits)
+
+
 def sql_quote(c: Column | str) -> Column:
     """Render a string as a single-quoted SQL literal, doubling quotes; null gives NULL."""
     c = _col(c)

@@ -183,6 +183,16 @@ def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.sales_report(selected_lines(spark, source_dir)).as_long()
 
 
+def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return report.order_status_mix(w.order_dim, w.product_dim, w.customer_dim)
+
+
+def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return report.customer_order_summary(w.sales_fact, w.customer_dim)
+
+
 def out_of_calendar_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     return audits.out_of_calendar_sales(w.sales_fact, w.base_calendar)

@@ -245,6 +245,23 @@ CLEANING_REJECTS_SQL = _q("""
 SELECT step, input_rows, kept_rows, input_rows - kept_rows AS dropped_rows FROM counts
 """)
 
+ORDER_STATUS_MIX_SQL = _q("""
+SELECT last_day(o.order_date) AS month_end,
+       array_to_string(list_transform(regexp_extract_all(lower(trim(o.order_status, '{ws}')), '[a-z]+|[^a-z]+'),
+                                      lambda p: upper(p[1]) || p[2:]), '') AS order_status,
+       count(*) AS line_count, CAST(SUM(CAST(o.quantity * o.product_price AS DECIMAL(19,4))) AS DECIMAL(29,4)) AS total_amount
+FROM order_dim o
+WHERE o.product_id IN (SELECT product_id FROM product_dim) AND o.customer_id IN (SELECT customer_id FROM customer_dim)
+GROUP BY ALL
+""".replace("{ws}", STRIP_CHARS))
+CUSTOMER_ORDER_SUMMARY_SQL = _q("""
+SELECT f.customer_id, c.full_name, min(f.date) AS first_date, max(f.date) AS last_date,
+       count(DISTINCT f.order_id) AS order_count, count(*) AS line_count,
+       CAST(SUM(f.total_amount) AS DECIMAL(29,4)) AS total_amount
+FROM sales_fact f JOIN customer_dim c ON f.customer_id = c.customer_id
+GROUP BY f.customer_id, c.full_name
+""")
+
 # Query name -> reference SQL.
 ORACLES = {
     "normalize_missing": NORMALIZE_MISSING_SQL,
@@ -281,4 +298,6 @@ ORACLES = {
     "shared_name_groups": SHARED_NAME_GROUPS_SQL,
     "late_orders": LATE_ORDERS_SQL,
     "cleaning_rejects": CLEANING_REJECTS_SQL,
+    "order_status_mix": ORDER_STATUS_MIX_SQL,
+    "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
 }

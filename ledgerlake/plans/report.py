@@ -17,6 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import strip
 from ledgerlake.operators.fact import line_amount
 from ledgerlake.operators.gapfill import TOTAL, monthly_totals
 
@@ -40,7 +41,9 @@ class SalesFilter:
     ``None`` switches a filter off. The value ``"All"`` also switches it off,
     as the dashboard's lists offer it; pass ``all_value=None`` to treat
     ``"All"`` as a real name. Values are compared exactly (case and spaces
-    matter) and are passed as literals, so apostrophes are safe.
+    matter) and are passed as literals, so apostrophes are safe. A
+    ``collation`` such as ``"UNICODE_CI_AI"`` compares names ignoring case
+    and accents instead, as a database with that collation would.
     """
 
     product_name: str | None = None
@@ -50,6 +53,12 @@ class SalesFilter:
     start: _dt.date | str | None = None
     end: _dt.date | str | None = None
     all_value: str | None = ALL
+    collation: str | None = None
+
+    def _equals(self, column: str, value: str) -> Column:
+        if self.collation is None:
+            return F.col(column) == F.lit(value)
+        return F.collate(F.col(column), self.collation) == F.collate(F.lit(value), self.collation)
 
     def _active(self, value):
         if value is None or (self.all_value is not None and value == self.all_value):
@@ -65,12 +74,12 @@ class SalesFilter:
         ):
             v = self._active(value)
             if v is not None:
-                preds.append(F.col(column) == F.lit(v))
+                preds.append(self._equals(column, v))
         return preds
 
     def customer_predicates(self) -> list[Column]:
         v = self._active(self.full_name)
-        return [F.col("full_name") == F.lit(v)] if v is not None else []
+        return [self._equals("full_name", v)] if v is not None else []
 
     def date_predicates(self, column: str = "date") -> list[Column]:
         preds = []
@@ -359,3 +368,42 @@ def sales_report(lines: DataFrame) -> SalesReport:
         )
 
     return SalesReport(monthly, daily, cq, category_series(cq), mix("product_brand"), mix("product_category"))
+
+
+def canonical_status(c: Column | str) -> Column:
+    """An order status in one form: stripped and capitalised (``' PENDING'`` gives ``Pending``)."""
+    return F.initcap(F.lower(strip(c)))
+
+
+def order_status_mix(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Fact lines and revenue per month and canonical order status.
+
+    The fact counts every status as revenue; this shows how much of it comes
+    from pending, cancelled or returned orders. The lines are the fact's
+    (order lines whose product and customer are in their dimensions).
+    """
+    kept = order_dim.join(product_dim.select("product_id"), "product_id", "left_semi").join(
+        customer_dim.select("customer_id"), "customer_id", "left_semi"
+    )
+    return kept.groupBy(F.last_day("order_date").alias("month_end"), canonical_status("order_status").alias("order_status")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(line_amount()).cast(TOTAL).alias("total_amount")
+    )
+
+
+def customer_order_summary(fact: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Per buying customer: name, first and last purchase date, orders, lines and revenue.
+
+    The distinct order count is planned by Spark as an aggregate on
+    (customer, order) first, so a customer with a large share of all orders
+    is spread over many tasks before the per-customer count.
+    """
+    per_customer = fact.groupBy("customer_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.countDistinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("total_amount").cast(TOTAL).alias("total_amount"),
+    )
+    return per_customer.join(customer_dim.select("customer_id", "full_name"), "customer_id", "inner").select(
+        "customer_id", "full_name", "first_date", "last_date", "order_count", "line_count", "total_amount"
+    )

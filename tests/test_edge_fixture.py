@@ -130,3 +130,8 @@ def test_calendar_bounds_and_attributes(spark):
     }
     with pytest.raises(ValueError):
         cal.date_dim(spark, "2022-01-02", "2022-01-01")
+
+
+def test_collation_filter_ignores_case_and_accents(wh):
+    assert lines(wh, SalesFilter(full_name="anna o'neil")).count() == 0
+    assert lines(wh, SalesFilter(full_name="ánna o'neil", collation="UNICODE_CI_AI")).count() == 4
