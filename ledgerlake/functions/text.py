@@ -59,21 +59,31 @@ def null_if_missing(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -
     return F.when(~c.isin(*tokens), c)
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def normalize_missing(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Turn missing-value tokens into nulls in every string column of ``df``.
 
     Non-string columns and column order are unchanged. This is the rule a
     header-CSV staging step applies implicitly, made explicit so that it runs
-    once, on the executors, before any cleaning rule.
+    once, on the executors, before any cleaning rule. The whole projection is
+    one SQL expression list, so building it costs one call however many
+    columns and tokens there are.
     """
-    return df.select(
-        *[
-            null_if_missing(df[f.name], tokens).alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else df[f.name]
-            for f in df.schema.fields
-        ]
-    )
+    token_list = ", ".join(_sql_string(t) for t in tokens)
+    exprs = [
+        f"CASE WHEN {_quoted(f.name)} IN ({token_list}) THEN NULL ELSE {_quoted(f.name)} END AS {_quoted(f.name)}"
+        if isinstance(f.dataType, StringType)
+        else _quoted(f.name)
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
 def strip(c: Column | str) -> Column:

@@ -6,9 +6,6 @@ order-line join, which shuffles both sides once on ``order_id``.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +20,10 @@ def all_present(df: DataFrame, columns=None) -> Column:
     cols = list(columns) if columns is not None else df.columns
     checks = []
     for name in cols:
-        c = df[name]
+        q = "`" + name.replace("`", "``") + "`"
         dtype = df.schema[name].dataType.typeName()
-        checks.append(c.isNotNull() & ~F.isnan(c) if dtype in ("double", "float") else c.isNotNull())
-    return reduce(and_, checks, F.lit(True))
+        checks.append(f"({q} IS NOT NULL AND NOT isnan({q}))" if dtype in ("double", "float") else f"{q} IS NOT NULL")
+    return F.expr(" AND ".join(checks) or "true")
 
 
 def customer_dim(customers: DataFrame, required=None) -> DataFrame:

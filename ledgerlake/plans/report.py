@@ -236,19 +236,18 @@ def share_of_lines(brand_counts: DataFrame, category_counts: DataFrame) -> DataF
 
 
 def distinct_sales(lines: DataFrame) -> DataFrame:
-    """Distinct sales rows (nulls equal) with the fact date as ``order_date``, by date."""
+    """Distinct sales rows (nulls equal) with the fact date as ``order_date``, by date.
+
+    The sort breaks ties on the other columns: the global sort is range
+    partitioned, and a date holding a large share of the rows is then split
+    over several tasks instead of landing in one.
+    """
+    cols = ["product_name", "product_category", "product_brand", "full_name"]
     return (
-        lines.select(
-            "product_name",
-            "product_category",
-            "product_brand",
-            "full_name",
-            F.col("date").alias("order_date"),
-            "quarter",
-            "total_amount",
-        )
+        lines.select(*cols, F.col("date").alias("order_date"), "quarter", "total_amount")
         .distinct()
-        .orderBy("order_date")
+        .orderBy("order_date", *cols, "total_amount")
+        .select(*cols, "order_date", "quarter", "total_amount")
     )
 
 

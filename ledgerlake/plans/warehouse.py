@@ -12,7 +12,7 @@ starts a fresh one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +32,45 @@ class DuplicateKeyError(ValueError):
     """Raised when a dimension that must have unique keys has a repeated key."""
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    customer_dim: DataFrame
-    product_dim: DataFrame
-    order_dim: DataFrame
-    date_dim: DataFrame
-    sales_fact: DataFrame
-    base_calendar: DataFrame
+    """The five warehouse tables over a set of sources, as lazy DataFrames.
+
+    Each table is built on first access, so a job that needs only part of
+    the star schema does not pay for planning the rest. ``date_dim`` is the
+    generated calendar plus every order date it lacks (bare rows unless
+    ``derive``); ``base_calendar`` is the generated calendar alone.
+    """
+
+    def __init__(self, spark: SparkSession, sources: Sources, calendar_start, calendar_end, derive: bool = False):
+        self._spark = spark
+        self._sources = sources
+        self._start = calendar_start
+        self._end = calendar_end
+        self._derive = derive
+
+    @cached_property
+    def customer_dim(self) -> DataFrame:
+        return dims.customer_dim(self._sources.customer)
+
+    @cached_property
+    def product_dim(self) -> DataFrame:
+        return dims.product_dim(self._sources.product)
+
+    @cached_property
+    def order_dim(self) -> DataFrame:
+        return dims.order_dim(self._sources.orders, self._sources.order_items)
+
+    @cached_property
+    def base_calendar(self) -> DataFrame:
+        return cal.date_dim(self._spark, self._start, self._end)
+
+    @cached_property
+    def date_dim(self) -> DataFrame:
+        return cal.backfill_dates(self.base_calendar, self.order_dim, "order_date", derive=self._derive)
+
+    @cached_property
+    def sales_fact(self) -> DataFrame:
+        return sales_fact(self.order_dim, self.product_dim, self.customer_dim)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -52,18 +83,8 @@ def build_warehouse(
     calendar_end=cal.DEFAULT_END,
     derive: bool = False,
 ) -> Warehouse:
-    """The five warehouse tables as lazy DataFrames over the four sources.
-
-    ``date_dim`` is the generated calendar plus every order date it lacks
-    (bare rows unless ``derive``). Nothing is executed here.
-    """
-    customer = dims.customer_dim(sources.customer)
-    product = dims.product_dim(sources.product)
-    order = dims.order_dim(sources.orders, sources.order_items)
-    base = cal.date_dim(spark, calendar_start, calendar_end)
-    calendar = cal.backfill_dates(base, order, "order_date", derive=derive)
-    fact = sales_fact(order, product, customer)
-    return Warehouse(customer, product, order, calendar, fact, base)
+    """The five warehouse tables as lazy DataFrames over the four sources. Nothing runs here."""
+    return Warehouse(spark, sources, calendar_start, calendar_end, derive)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> int:

@@ -27,16 +27,17 @@ TABLE_FILES = {
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one source table, projected to its declared column order.
 
-    The declared schema is applied by name, so a source with extra columns or
-    another column order still yields the library's layout; Parquet column
-    pruning and filter push-down then apply to every later step.
+    The declared schema is given to the reader: Parquet binds columns by
+    name, so a source with extra columns or another column order still yields
+    the library's layout, and no file footer has to be read to infer a
+    schema. Column pruning and filter push-down then apply to every later step.
     """
     data_set = TABLE_FILES.get(name, name)
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{data_set}.parquet")
+    path = f"{base_dir.rstrip('/')}/{data_set}.parquet"
     schema = schemas.SOURCE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
