@@ -279,27 +279,31 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- synthetic sources ------------------------------------------------------
 #
-# The generators read their target table only for its schema: the rows they
-# produce have that table's columns and types, ready to be appended to it.
+# The generators read their target table only for its schema and its size:
+# the rows they produce have that table's columns and types, ready to be
+# appended to it, and as many rows as it holds (so a larger data set asks for
+# a larger synthetic one). No value of the table is used.
 
 
-def gen_customers(spark: SparkSession, source_dir: str, n: int = 1, seed: int = 0) -> DataFrame:
+def gen_customers(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     target = read_table(spark, source_dir, "customer")
-    return generate.conform_to(generate.gen_customers(spark, n, seed), target.schema)
+    return generate.conform_to(generate.gen_customers(spark, target.count(), seed), target.schema)
 
 
-def gen_products(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 0) -> DataFrame:
+def gen_products(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     target = read_table(spark, source_dir, "product")
-    return generate.conform_to(generate.gen_products(spark, n, seed), target.schema)
+    return generate.conform_to(generate.gen_products(spark, target.count(), seed), target.schema)
 
 
-def gen_orders(spark: SparkSession, source_dir: str, n: int = 50, seed: int = 0, customer_id: int = 1) -> DataFrame:
+def gen_orders(spark: SparkSession, source_dir: str, seed: int = 0, customer_id: int = 1) -> DataFrame:
     target = read_table(spark, source_dir, "orders")
-    return generate.conform_to(generate.gen_orders(spark, n, seed, customer_id), target.schema)
+    return generate.conform_to(generate.gen_orders(spark, target.count(), seed, customer_id), target.schema)
 
 
-def gen_order_items(spark: SparkSession, source_dir: str, n_orders: int = 50, n_products: int = 50, seed: int = 0) -> DataFrame:
+def gen_order_items(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     target = read_table(spark, source_dir, "order_items")
+    n_orders = read_table(spark, source_dir, "orders").count()
+    n_products = read_table(spark, source_dir, "product").count()
     items = generate.gen_order_items(
         generate.gen_orders(spark, n_orders, seed), generate.gen_products(spark, n_products, seed), n_products, seed
     )
@@ -307,9 +311,18 @@ def gen_order_items(spark: SparkSession, source_dir: str, n_orders: int = 50, n_
 
 
 def generate_source_dump(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
-    """A generated source set written as an INSERT dump (text files, in line order)."""
+    """A generated source set written as an INSERT dump (text files, in line order).
+
+    One customer, then as many products and orders as the dump already holds
+    product and order statements.
+    """
     target = read_table(spark, source_dir, "dump_lines")
-    dump = generate.conform_to(generate.source_dump(spark, seed), target.schema)
+    sizes = insert_dump.kind_counts(insert_dump.classify(target)).collect()
+    n = {r["table_name"]: r["row_count"] for r in sizes}
+    dump = generate.conform_to(
+        generate.source_dump(spark, seed, customers=1, products=max(1, n["product"]), orders=max(1, n["order"])),
+        target.schema,
+    )
     insert_dump.write_dump(dump.orderBy("line_no"), fresh_dir(spark, "source_dump"))
     return dump
 
