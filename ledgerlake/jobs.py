@@ -28,6 +28,7 @@ from ledgerlake.workspace import ensure_checkpoint_dir, fresh_dir
 
 
 def warehouse(spark: SparkSession, source_dir: str, derive: bool = False) -> Warehouse:
+    """The lazy star schema over the sources under ``source_dir``."""
     return build_warehouse(spark, read_sources(spark, source_dir), derive=derive)
 
 
@@ -41,22 +42,27 @@ def selected_lines(spark: SparkSession, source_dir: str, sales_filter: report.Sa
 
 
 def normalize_missing_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw customer table with missing-value tokens turned into nulls."""
     return normalize_missing(read_table(spark, source_dir, "customer"))
 
 
 def customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension: complete customers, cleaned names and email, full name."""
     return dims.customer_dim(read_table(spark, source_dir, "customer"))
 
 
 def product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension: complete catalogue rows, five columns, text untouched."""
     return dims.product_dim(read_table(spark, source_dir, "product"))
 
 
 def extract_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders joined to their lines as they are, before any cleaning."""
     return dims.extract_order_lines(read_table(spark, source_dir, "orders"), read_table(spark, source_dir, "order_items"))
 
 
 def order_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line dimension: joined order lines with no missing value."""
     return dims.order_dim(read_table(spark, source_dir, "orders"), read_table(spark, source_dir, "order_items"))
 
 
@@ -67,15 +73,18 @@ def date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def missing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct order dates of the order-line dimension that the calendar lacks."""
     w = warehouse(spark, source_dir)
     return cal.missing_dates(w.order_dim, w.base_calendar)
 
 
 def backfill_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar plus a bare row for every order date it lacks."""
     return warehouse(spark, source_dir).date_dim
 
 
 def derived_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar plus every missing order date with its full attributes."""
     return warehouse(spark, source_dir, derive=True).date_dim
 
 
@@ -91,11 +100,13 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows per key constraint (date, customer, product) without a dimension key."""
     w = warehouse(spark, source_dir)
     return fact_key_violations(w.sales_fact, w.base_calendar, w.customer_dim, w.product_dim)
 
 
 def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily full refresh: build, check and publish the five warehouse tables; row counts."""
     return refresh_warehouse(spark, read_sources(spark, source_dir), fresh_dir(spark, "warehouse"))
 
 
@@ -103,71 +114,88 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report's selected lines with product, customer and quarter (no filter)."""
     return selected_lines(spark, source_dir)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of all sales, empty months inside the span filled with zero."""
     return report.monthly_sales(selected_lines(spark, source_dir))
 
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-filled monthly revenue per product category."""
     return report.monthly_sales_by(selected_lines(spark, source_dir), "product_category")
 
 
 def monthly_sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-filled monthly revenue per brand."""
     return report.monthly_sales_by(selected_lines(spark, source_dir), "product_brand")
 
 
 def monthly_sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-filled monthly revenue per customer full name."""
     return report.monthly_sales_by(selected_lines(spark, source_dir), "full_name")
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and line count per day with sales."""
     return report.daily_sales(selected_lines(spark, source_dir))
 
 
 def sales_by_category_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per quarter (years merged) and category, backfilled dates left out."""
     return report.sales_by_category_quarter(selected_lines(spark, source_dir))
 
 
 def sales_by_category_quarter_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per year, quarter and category from each line's own date."""
     return report.sales_by_category_quarter_year(selected_lines(spark, source_dir))
 
 
 def category_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One (quarter, revenue) series per category for the category-quarter chart."""
     return report.category_series(report.sales_by_category_quarter(selected_lines(spark, source_dir)))
 
 
 def lines_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines per brand, largest first."""
     return report.lines_by(selected_lines(spark, source_dir), "product_brand")
 
 
 def lines_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines per category, largest first."""
     return report.lines_by(selected_lines(spark, source_dir), "product_category")
 
 
 def share_of_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each brand's and category's share of the sales lines."""
     lines = selected_lines(spark, source_dir)
     return report.share_of_lines(report.lines_by(lines, "product_brand"), report.lines_by(lines, "product_category"))
 
 
 def distinct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sales rows by date: the dashboard's start-up view."""
     return report.distinct_sales(selected_lines(spark, source_dir))
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four filter lists, each led by 'All'."""
     return report.filter_options(spark, selected_lines(spark, source_dir))
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last sale date."""
     return report.date_bounds(selected_lines(spark, source_dir))
 
 
 def approx_option_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct products, customers, categories and brands with sales."""
     return report.approx_option_counts(selected_lines(spark, source_dir))
 
 
 def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month."""
     return report.approx_monthly_buyers(warehouse(spark, source_dir).sales_fact)
 
 
@@ -179,26 +207,31 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five report datasets from one pass, as one long table."""
     ensure_checkpoint_dir(spark)
     return report.sales_report(selected_lines(spark, source_dir)).as_long()
 
 
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines and revenue per month and canonical order status."""
     w = warehouse(spark, source_dir)
     return report.order_status_mix(w.order_dim, w.product_dim, w.customer_dim)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buying customer: first and last purchase, orders, lines, revenue."""
     w = warehouse(spark, source_dir)
     return report.customer_order_summary(w.sales_fact, w.customer_dim)
 
 
 def out_of_calendar_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per fact date outside the calendar."""
     w = warehouse(spark, source_dir)
     return audits.out_of_calendar_sales(w.sales_fact, w.base_calendar)
 
 
 def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact total against the monthly, daily and category-quarter totals."""
     w = warehouse(spark, source_dir)
     lines = report.sales_detail(w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar)
     return audits.reconcile(spark, w.sales_fact, lines, w.base_calendar)
@@ -208,26 +241,32 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order does not exist."""
     return audits.orphan_order_lines(read_table(spark, source_dir, "order_items"), read_table(spark, source_dir, "orders"))
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders without any line."""
     return audits.orders_without_lines(read_table(spark, source_dir, "orders"), read_table(spark, source_dir, "order_items"))
 
 
 def price_deviation_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines charged at a price other than the catalogue price."""
     return audits.price_deviation_lines(read_table(spark, source_dir, "order_items"), read_table(spark, source_dir, "product"))
 
 
 def shared_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names and customer full names shared by several keys."""
     return audits.shared_name_groups(product_dim(spark, source_dir), customer_dim(spark, source_dir))
 
 
 def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders dated more than seven days before an earlier-arriving order."""
     return audits.late_orders(read_table(spark, source_dir, "orders"), days=7)
 
 
 def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in, kept and dropped per cleaning step, dropped rows quarantined."""
     s = read_sources(spark, source_dir)
     return audits.cleaning_rejects(
         spark, s.customer, s.product, s.orders, s.order_items, fresh_dir(spark, "quarantine")
@@ -250,16 +289,19 @@ def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_csv_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load delivered CSV folders into the operational tables; status per file."""
     return csv_drop.ingest_csv_drop(read_table(spark, source_dir, "csv_lines"), fresh_dir(spark, "operational"))
 
 
 def load_insert_dump(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the INSERT dump into four typed tables; counts per kind of line."""
     ensure_checkpoint_dir(spark)
     classified = insert_dump.classify(read_table(spark, source_dir, "dump_lines")).checkpoint(eager=True)
     return insert_dump.load_insert_dump(classified, fresh_dir(spark, "dump_tables"))
 
 
 def dump_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed order-item rows of the INSERT dump."""
     return insert_dump.table_rows(insert_dump.classify(read_table(spark, source_dir, "dump_lines")), "order-item")
 
 
@@ -286,21 +328,25 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gen_customers(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
+    """Synthetic customers, as many as the customer table holds."""
     target = read_table(spark, source_dir, "customer")
     return generate.conform_to(generate.gen_customers(spark, target.count(), seed), target.schema)
 
 
 def gen_products(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
+    """A synthetic product catalogue, as large as the real one."""
     target = read_table(spark, source_dir, "product")
     return generate.conform_to(generate.gen_products(spark, target.count(), seed), target.schema)
 
 
 def gen_orders(spark: SparkSession, source_dir: str, seed: int = 0, customer_id: int = 1) -> DataFrame:
+    """Synthetic orders of one customer, as many as the order table holds."""
     target = read_table(spark, source_dir, "orders")
     return generate.conform_to(generate.gen_orders(spark, target.count(), seed, customer_id), target.schema)
 
 
 def gen_order_items(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
+    """One synthetic line per synthetic order, product name and price copied."""
     target = read_table(spark, source_dir, "order_items")
     n_orders = read_table(spark, source_dir, "orders").count()
     n_products = read_table(spark, source_dir, "product").count()
@@ -343,6 +389,7 @@ def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append fact rows as order lines stream in; the fact afterwards."""
     root = fresh_dir(spark, "stream_fact_append")
     s = read_sources(spark, source_dir)
     cal.date_dim(spark).write.parquet(f"{root}/calendar")
@@ -361,6 +408,7 @@ def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running revenue per day over streamed order lines."""
     root = fresh_dir(spark, "stream_daily_sales")
     s = read_sources(spark, source_dir)
     query = sales_stream.start_daily_sales(
@@ -377,6 +425,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load streamed dump lines into the typed tables; counts per kind."""
     root = fresh_dir(spark, "stream_dump_ingest")
     query = deliveries.start_dump_ingest(spark, _stream(spark, source_dir, "dump_lines"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
@@ -384,6 +433,7 @@ def stream_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_csv_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load streamed CSV drop files, each once; status per folder and table."""
     root = fresh_dir(spark, "stream_csv_drop_ingest")
     query = deliveries.start_csv_drop_ingest(spark, _stream(spark, source_dir, "csv_lines"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()

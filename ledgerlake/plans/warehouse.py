@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
-from ledgerlake.operators.fact import check_fact_keys, sales_fact
+from ledgerlake.operators.fact import KeyCheckError, sales_fact
 from ledgerlake.sources.tables import Sources
 from ledgerlake.workspace import run_id
 
@@ -92,10 +92,31 @@ def duplicate_keys(df: DataFrame, key: str) -> int:
     return df.groupBy(key).count().where(F.col("count") > 1).count()
 
 
-def _reject_duplicates(df: DataFrame, name: str) -> None:
-    n = duplicate_keys(df, KEYS[name])
-    if n:
-        raise DuplicateKeyError(f"{name} has {n} repeated {KEYS[name]} values")
+def _metric(df: DataFrame, name: str) -> DataFrame:
+    return df.select(F.lit(name).alias("metric"), F.col("n").cast("bigint").alias("n"))
+
+
+def _duplicates(df: DataFrame, key: str, name: str) -> DataFrame:
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+    return _metric(per_key.agg(F.count(F.when(F.col("c") > 1, 1)).alias("n")), name)
+
+
+def validation_metrics(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Duplicate keys, fact key violations and row counts of a built warehouse, in one job.
+
+    Every figure is a small aggregate; they are unioned and collected
+    together (a dozen numbers), so validating costs one Spark job.
+    """
+    from ledgerlake.operators.fact import fact_key_violations
+
+    parts = [_duplicates(tables[t], KEYS[t], f"duplicate:{t}") for t in ("customer_dim", "product_dim", "date_dim")]
+    violations = fact_key_violations(tables["sales_fact"], tables["date_dim"], tables["customer_dim"], tables["product_dim"])
+    parts.append(violations.select(F.concat(F.lit("violation:"), F.col("constraint")).alias("metric"), F.col("violations").alias("n")))
+    parts += [_metric(tables[t].agg(F.count(F.lit(1)).alias("n")), f"rows:{t}") for t in TABLES]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["metric"]: r["n"] for r in union.collect()}
 
 
 def _write(df: DataFrame, path: str, sort_within=None) -> None:
@@ -119,6 +140,10 @@ def refresh_warehouse(
     dimension key; in both cases nothing is published and readers keep the
     previous version. Every run replaces the tables in full, so a rerun on the
     same sources publishes identical tables.
+
+    Each table is written once and read back for the steps after it: the
+    order-line join runs once although the calendar backfill and the fact both
+    need it, and the sources are scanned once each.
     """
     version = run_id()
     base_path = f"{root.rstrip('/')}/versions/{version}"
@@ -131,21 +156,24 @@ def refresh_warehouse(
     _write(dims.product_dim(sources.product), paths["product_dim"])
     _write(dims.order_dim(sources.orders, sources.order_items), paths["order_dim"], ["order_date"])
     customer, product, order = written("customer_dim"), written("product_dim"), written("order_dim")
-    _reject_duplicates(customer, "customer_dim")
-    _reject_duplicates(product, "product_dim")
 
     base = cal.date_dim(spark, calendar_start, calendar_end)
+    # One row per day: a single output file is enough.
     _write(cal.backfill_dates(base, order, "order_date", derive=derive).coalesce(1), paths["date_dim"], ["date"])
-    calendar = written("date_dim")
-    _reject_duplicates(calendar, "date_dim")
-
     _write(sales_fact(order, product, customer), paths["sales_fact"], ["date"])
-    fact = written("sales_fact")
-    check_fact_keys(fact, calendar, customer, product)
 
-    counts = [(t, written(t).count()) for t in TABLES]
+    tables = {t: written(t) for t in TABLES}
+    metrics = validation_metrics(tables)
+    duplicated = {t: metrics[f"duplicate:{t}"] for t in KEYS if metrics[f"duplicate:{t}"]}
+    if duplicated:
+        raise DuplicateKeyError(f"repeated keys: {duplicated}")
+    bad = {k.split(":", 1)[1]: v for k, v in metrics.items() if k.startswith("violation:") and v}
+    if bad:
+        raise KeyCheckError(f"sales fact rows without a dimension key: {bad}")
+
     manifest = spark.createDataFrame(
-        [(version, t, n, paths[t]) for t, n in counts], "version string, table_name string, row_count bigint, path string"
+        [(version, t, metrics[f"rows:{t}"], paths[t]) for t in TABLES],
+        "version string, table_name string, row_count bigint, path string",
     )
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/published/{version}")
     return published_counts(spark, root)
