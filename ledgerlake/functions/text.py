@@ -91,21 +91,25 @@ def strip(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(STRIP_CHARS))
 
 
+# A noncharacter (reserved by Unicode for internal use, never interchanged)
+# that marks where a run of cased letters starts while title-casing.
+_RUN_MARK = "\ufdd0"
+
+
 def title_case(c: Column | str) -> Column:
-    """Upper-case the first letter of every run of cased letters, lower-case the rest.
+    """Title-case every run of cased letters: first letter up, the rest of the run down.
 
     Any non-cased character (apostrophe, hyphen, digit, space) ends a run, so
-    ``o'NEIL`` gives ``O'Neil`` and ``mary-jane`` gives ``Mary-Jane``; Spark's
-    ``initcap`` splits on spaces only and would give ``O'neil``.
+    ``o'NEIL`` gives ``O'Neil`` and ``mary-jane`` gives ``Mary-Jane``, as
+    Python's ``str.title`` does; Spark's ``initcap`` alone splits on spaces
+    only and would give ``O'neil``. The start of each run is marked with a
+    reserved character and a space, ``initcap`` (which title-cases the letter
+    after a space and lower-cases the rest) does the casing, and the marks are
+    removed again: three built-in string functions, all inside generated code.
     """
-    pieces = F.split(_col(c), f"(?<![{_CASED}])(?=[{_CASED}])")
-    return F.array_join(
-        F.transform(
-            pieces,
-            lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-        ),
-        "",
-    )
+    mark = _RUN_MARK + " "
+    marked = F.regexp_replace(_col(c), f"(?<![{_CASED}])(?=[{_CASED}])", mark)
+    return F.replace(F.initcap(marked), F.lit(mark), F.lit(""))
 
 
 def capitalize(c: Column | str) -> Column:

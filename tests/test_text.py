@@ -20,6 +20,7 @@ CASES = [
     "\tvan-o'customer#000000003\n",
     "McDONALD",
     "anne-marie o'brien-smith",
+    "ǆemal ßen",
 ]
 
 
