@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "max_before", blocks: int = 4096) -> DataFrame:
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "max_before", blocks: int | None = None) -> DataFrame:
     """Add ``out_col``: the largest non-null ``value_col`` among rows with a smaller ``order_col``.
 
     A window ordered over the whole table would put every row into a single
-    task. Instead the integer ``order_col`` range is cut into at most
-    ``blocks`` equal-width blocks: each row takes the running maximum inside
-    its own block (a window partitioned by block) and the maximum of all
-    earlier blocks (a prefix over one summary row per block, which is at most
-    ``blocks`` rows and so safe to broadcast). Only the two range bounds go
-    to the driver.
+    task. Instead the rows are range-partitioned on ``order_col`` into
+    ``blocks`` ordered blocks (Spark samples the column, so the blocks hold
+    similar numbers of rows whatever the key distribution). Each row then
+    takes the running maximum inside its block (a window partitioned by
+    block) and the maximum over all earlier blocks (a prefix over one summary
+    row per block, at most ``blocks`` rows and so safe to broadcast). Rows
+    with a null ``order_col`` get null and take no part.
     """
+    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     o = F.col(order_col)
-    bounds = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    blk = F.floor((o - F.lit(lo)) / F.lit(width)).cast("long")
-    keyed = df.withColumn("_blk", F.when(o.isNotNull(), blk))
-
-    per_block = keyed.where(F.col("_blk").isNotNull()).groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
+    ranged = (
+        df.repartitionByRange(n, o)
+        .withColumn("_blk", F.spark_partition_id())
+        .withColumn("_v", F.when(o.isNotNull(), F.col(value_col)))
+    )
+    per_block = ranged.groupBy("_blk").agg(F.max("_v").alias("_bmax"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("_blk", F.max("_bmax").over(earlier).alias("_prev"))
 
     inside = Window.partitionBy("_blk").orderBy(o).rangeBetween(Window.unboundedPreceding, -1)
-    with_inside = keyed.withColumn("_inside", F.when(o.isNotNull(), F.max(value_col).over(inside)))
+    with_inside = ranged.withColumn("_inside", F.max("_v").over(inside))
     joined = with_inside.join(F.broadcast(prefix), "_blk", "left")
-    return joined.withColumn(out_col, F.greatest("_prev", "_inside")).drop("_blk", "_prev", "_inside")
+    result = F.when(o.isNotNull(), F.greatest("_prev", "_inside"))
+    return joined.withColumn(out_col, result).drop("_blk", "_prev", "_inside", "_v")
