@@ -24,3 +24,44 @@ def test_core_jobs_have_no_cartesian_product(spark, sf001):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in plan, name
         assert "BatchEvalPython" not in plan, name
+
+
+def test_hot_product_is_split_across_tasks(spark):
+    """One product on a third of all lines: the adaptive plan splits its join partition."""
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.fact import sales_fact
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 120_000
+        order_dim = spark.range(n).select(
+            F.col("id").alias("order_id"),
+            F.lit("2021-01-01").cast("date").alias("order_date"),
+            (F.col("id") % 1000).alias("customer_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 5000).cast("long").alias("product_id"),
+            F.lit("Shipped").alias("order_status"),
+            F.lit(10).cast("decimal(19,4)").alias("product_price"),
+            F.lit(1).alias("quantity"),
+        )
+        products = spark.range(5000).select(F.col("id").alias("product_id"))
+        customers = spark.range(1000).select(F.col("id").alias("customer_id"))
+        fact = sales_fact(order_dim, products, customers)
+        assert len(fact.collect()) == n
+        assert "SortMergeJoin(skew=true)" in _plan(fact)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
