@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, filters at the scan, no cartesian products."""
 
+import pytest
+
 from ledgerlake import jobs
 from ledgerlake.plans import report
 from ledgerlake.plans.report import SalesFilter
@@ -17,13 +19,22 @@ def test_report_plan_is_jvm_only_and_pushes_filters(spark, sf001):
     assert "product_brand" in plan and "PushedFilters" in plan
 
 
-def test_core_jobs_have_no_cartesian_product(spark, sf001):
-    for name in ("sales_fact", "check_foreign_keys", "warehouse_reconciliation", "late_orders", "cleaning_rejects"):
-        if name in ("sales_fact", "cleaning_rejects"):
-            continue
-        plan = _plan(getattr(jobs, name)(spark, sf001))
-        assert "CartesianProduct" not in plan, name
-        assert "BatchEvalPython" not in plan, name
+READ_ONLY_JOBS = (
+    "customer_dim", "product_dim", "order_dim", "extract_order_lines", "missing_dates", "backfill_dates",
+    "derived_calendar", "check_foreign_keys", "sales_detail", "monthly_sales", "monthly_sales_by_customer",
+    "daily_sales", "sales_by_category_quarter", "sales_by_category_quarter_year", "category_series",
+    "lines_by_brand", "share_of_lines", "distinct_sales", "filter_options", "date_bounds",
+    "approx_option_counts", "approx_monthly_buyers", "order_status_mix", "customer_order_summary",
+    "out_of_calendar_sales", "warehouse_reconciliation", "orphan_order_lines", "orders_without_lines",
+    "price_deviation_lines", "shared_name_groups", "late_orders", "csv_scan", "dump_order_items",
+)
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_job_plan_has_no_python_or_cartesian_step(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert node not in plan, (name, node)
 
 
 def test_hot_product_is_split_across_tasks(spark):
