@@ -89,14 +89,22 @@ def derived_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact, key-checked: raises if any row lacks a date, customer or product key."""
+    """The sales fact, replaced in full as a new table version once its keys check out.
+
+    The new rows are written first, checked against the backfilled calendar
+    and the dimensions (a failed check raises and publishes nothing), and the
+    published table is returned.
+    """
     from ledgerlake.operators.fact import check_fact_keys
+    from ledgerlake.plans.maintenance import VersionedTable
 
-    ensure_checkpoint_dir(spark)
     w = warehouse(spark, source_dir)
-    fact = w.sales_fact.checkpoint(eager=True)
-    check_fact_keys(fact, w.date_dim, w.customer_dim, w.product_dim)
-    return fact
+    table = VersionedTable(spark, fresh_dir(spark, "sales_fact"), schemas.SALES_FACT)
+    return table.replace(
+        w.sales_fact,
+        sort_within=["date"],
+        validate=lambda fact: check_fact_keys(fact, w.date_dim, w.customer_dim, w.product_dim),
+    )
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:

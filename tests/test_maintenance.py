@@ -68,3 +68,17 @@ def test_refresh_partitions_only_touches_window(spark, scratch):
     assert first == [(dt.date(2021, 12, 31), 1, 0), (dt.date(2022, 1, 1), 2, 20), (dt.date(2022, 6, 1), 3, 30)]
     again = maintenance.refresh_partitions(spark, fresh, path, "date", dt.date(2022, 1, 1), dt.date(2022, 12, 31))
     assert sorted(map(tuple, again.collect())) == first
+
+
+def test_versioned_replace_validation_failure_publishes_nothing(spark, scratch):
+    schema = "id long, v string"
+    table = maintenance.VersionedTable(spark, scratch, spark.createDataFrame([], schema).schema)
+    table.replace(spark.createDataFrame([(1, "old")], schema))
+
+    def reject(df):
+        if df.where("v = 'bad'").count():
+            raise ValueError("bad rows")
+
+    with pytest.raises(ValueError):
+        table.replace(spark.createDataFrame([(2, "bad")], schema), validate=reject)
+    assert [tuple(r) for r in table.read().collect()] == [(1, "old")]
