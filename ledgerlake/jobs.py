@@ -220,6 +220,11 @@ def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.sales_report(selected_lines(spark, source_dir)).as_long()
 
 
+def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten product names with the most revenue in each category."""
+    return report.top_products_by_category(selected_lines(spark, source_dir), k=10)
+
+
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines and revenue per month and canonical order status."""
     w = warehouse(spark, source_dir)

@@ -262,6 +262,16 @@ FROM sales_fact f JOIN customer_dim c ON f.customer_id = c.customer_id
 GROUP BY f.customer_id, c.full_name
 """)
 
+TOP_PRODUCTS_BY_CATEGORY_SQL = _q("""
+, per_product AS (
+  SELECT product_category, product_name, count(*) AS line_count, CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount
+  FROM detail WHERE product_category IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_category ORDER BY total_amount DESC, product_name) AS INT) AS rank
+  FROM per_product)
+SELECT product_category, rank, product_name, line_count, total_amount FROM ranked WHERE rank <= 10
+""")
+
 # Query name -> reference SQL.
 ORACLES = {
     "normalize_missing": NORMALIZE_MISSING_SQL,
@@ -300,4 +310,5 @@ ORACLES = {
     "cleaning_rejects": CLEANING_REJECTS_SQL,
     "order_status_mix": ORDER_STATUS_MIX_SQL,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "top_products_by_category": TOP_PRODUCTS_BY_CATEGORY_SQL,
 }

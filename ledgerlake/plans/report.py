@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import strip
 from ledgerlake.operators.fact import line_amount
 from ledgerlake.operators.gapfill import TOTAL, monthly_totals
+from ledgerlake.operators.topk import top_k_per_group
 
 ALL = "All"
 
@@ -406,3 +407,22 @@ def customer_order_summary(fact: DataFrame, customer_dim: DataFrame) -> DataFram
     return per_customer.join(customer_dim.select("customer_id", "full_name"), "customer_id", "inner").select(
         "customer_id", "full_name", "first_date", "last_date", "order_count", "line_count", "total_amount"
     )
+
+
+def top_products_by_category(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` product names with the most revenue in each category.
+
+    Products are grouped by name, as the report's product filter matches
+    names. Ties are broken by name. The per-name totals are ranked with an
+    exact two-phase top-k, so a category holding most of the catalogue does
+    not end up in one task.
+    """
+    per_product = (
+        lines.where(F.col("product_category").isNotNull() & F.col("product_name").isNotNull())
+        .groupBy("product_category", "product_name")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("total_amount").cast(TOTAL).alias("total_amount"))
+    )
+    top = top_k_per_group(
+        per_product, "product_category", [F.desc("total_amount"), F.asc("product_name")], k, split_by="product_name"
+    )
+    return top.select("product_category", F.col("rank").cast("int").alias("rank"), "product_name", "line_count", "total_amount")
