@@ -76,6 +76,20 @@ class Warehouse:
         return getattr(self, name)
 
 
+def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Expose the five tables (and the plain calendar) as temporary views for ``spark.sql``.
+
+    Queries over the views should pass user values as named parameters
+    (``spark.sql(text, args={...})``), never paste them into the text.
+    """
+    names = []
+    for name in (*TABLES, "base_calendar"):
+        view = f"{prefix}{name}"
+        warehouse.table(name).createOrReplaceTempView(view)
+        names.append(view)
+    return names
+
+
 def build_warehouse(
     spark: SparkSession,
     sources: Sources,
