@@ -272,6 +272,13 @@ ranked AS (
 SELECT product_category, rank, product_name, line_count, total_amount FROM ranked WHERE rank <= 10
 """)
 
+EXTRACT_SOURCES_SQL = """
+SELECT 'customer' AS table_name, count(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'product', count(*) FROM products
+UNION ALL SELECT 'orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_lines
+"""
+
 # Query name -> reference SQL.
 ORACLES = {
     "normalize_missing": NORMALIZE_MISSING_SQL,
@@ -311,4 +318,10 @@ ORACLES = {
     "order_status_mix": ORDER_STATUS_MIX_SQL,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
     "top_products_by_category": TOP_PRODUCTS_BY_CATEGORY_SQL,
+    "extract_sources": EXTRACT_SOURCES_SQL,
+    # The streamed fact and daily totals, once every line has arrived, and the
+    # customer dimension read back from its CSV copy, equal their batch results.
+    "stream_fact_append": SALES_FACT_SQL,
+    "stream_daily_sales": DAILY_SALES_SQL,
+    "csv_sink": CUSTOMER_DIM_SQL,
 }
