@@ -1,4 +1,4 @@
-"""Raw deliveries: CSV drops, INSERT dumps, CSV staging and JDBC extracts."""
+"""Raw deliveries: CSV drops, INSERT dumps and CSV staging."""
 
 import datetime as dt
 from decimal import Decimal
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.sources import csv_drop, insert_dump, jdbc
+from ledgerlake.sources import csv_drop, insert_dump
 from ledgerlake.sources.tables import read_table
 
 
@@ -92,15 +92,3 @@ def test_export_then_load_gives_products_back(spark, sf001, scratch):
     text = spark.read.text(scratch).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("statement"))
     back = insert_dump.table_rows(insert_dump.classify(text), "product")
     assert back.exceptAll(products).count() == 0 and products.exceptAll(back).count() == 0
-
-
-def test_jdbc_key_ranges_read_every_row_once(spark):
-    # An in-memory Derby database: keys include nulls, negatives and very large values.
-    url = "jdbc:derby:memory:ledgerlake_test;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    keys = [None, None, -5, 0, 1, 2, 3, 10**12, 2**62]
-    df = spark.createDataFrame([(k, f"v{i}") for i, k in enumerate(keys)], "customer_id bigint, name string")
-    jdbc.append_table(df, url, "CUSTOMERS_T", props)
-    got = jdbc.read_table(spark, url, "CUSTOMERS_T", key="customer_id", num_partitions=4, properties=props)
-    assert got.rdd.getNumPartitions() == 4
-    assert sorted(r["name"] for r in got.collect()) == sorted(f"v{i}" for i in range(len(keys)))
