@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.concurrency import run_together
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators.fact import KeyCheckError, sales_fact
@@ -139,6 +140,11 @@ def _write(df: DataFrame, path: str, sort_within=None) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def _write_all(writes) -> None:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure."""
+    run_together([lambda df=df, path=path, sort=sort: _write(df, path, sort) for df, path, sort in writes])
+
+
 def refresh_warehouse(
     spark: SparkSession,
     sources: Sources,
@@ -166,15 +172,25 @@ def refresh_warehouse(
     def written(name):
         return spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(paths[name])
 
-    _write(dims.customer_dim(sources.customer), paths["customer_dim"])
-    _write(dims.product_dim(sources.product), paths["product_dim"])
-    _write(dims.order_dim(sources.orders, sources.order_items), paths["order_dim"], ["order_date"])
+    # Independent writes are submitted together so that Spark runs their jobs
+    # side by side; each wave waits for the tables the next one reads.
+    _write_all(
+        [
+            (dims.customer_dim(sources.customer), paths["customer_dim"], None),
+            (dims.product_dim(sources.product), paths["product_dim"], None),
+            (dims.order_dim(sources.orders, sources.order_items), paths["order_dim"], ["order_date"]),
+        ]
+    )
     customer, product, order = written("customer_dim"), written("product_dim"), written("order_dim")
 
     base = cal.date_dim(spark, calendar_start, calendar_end)
-    # One row per day: a single output file is enough.
-    _write(cal.backfill_dates(base, order, "order_date", derive=derive).coalesce(1), paths["date_dim"], ["date"])
-    _write(sales_fact(order, product, customer), paths["sales_fact"], ["date"])
+    _write_all(
+        [
+            # One row per day: a single output file is enough.
+            (cal.backfill_dates(base, order, "order_date", derive=derive).coalesce(1), paths["date_dim"], ["date"]),
+            (sales_fact(order, product, customer), paths["sales_fact"], ["date"]),
+        ]
+    )
 
     tables = {t: written(t) for t in TABLES}
     metrics = validation_metrics(tables)
