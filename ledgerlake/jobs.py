@@ -24,7 +24,7 @@ from ledgerlake.sources.tables import TABLE_FILES, read_sources, read_table
 from ledgerlake.streaming import deliveries
 from ledgerlake.streaming import sales as sales_stream
 from ledgerlake.streaming.sources import read_stream
-from ledgerlake.workspace import ensure_checkpoint_dir, fresh_dir
+from ledgerlake.workspace import fresh_dir, materialize
 
 
 def warehouse(spark: SparkSession, source_dir: str, derive: bool = False) -> Warehouse:
@@ -216,7 +216,6 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five report datasets from one pass, as one long table."""
-    ensure_checkpoint_dir(spark)
     return report.sales_report(selected_lines(spark, source_dir)).as_long()
 
 
@@ -308,8 +307,7 @@ def ingest_csv_drop(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_insert_dump(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the INSERT dump into four typed tables; counts per kind of line."""
-    ensure_checkpoint_dir(spark)
-    classified = insert_dump.classify(read_table(spark, source_dir, "dump_lines")).checkpoint(eager=True)
+    classified = materialize(insert_dump.classify(read_table(spark, source_dir, "dump_lines")), spark, "dump_parsed")
     return insert_dump.load_insert_dump(classified, fresh_dir(spark, "dump_tables"))
 
 

@@ -21,6 +21,7 @@ from ledgerlake.functions.text import strip
 from ledgerlake.operators.fact import line_amount
 from ledgerlake.operators.gapfill import TOTAL, monthly_totals
 from ledgerlake.operators.topk import top_k_per_group
+from ledgerlake.workspace import materialize
 
 ALL = "All"
 
@@ -343,11 +344,11 @@ def sales_report(lines: DataFrame) -> SalesReport:
     """All report datasets from one pass over the selected lines.
 
     The lines are reduced once to a (date, quarter, category, brand) rollup,
-    which is checkpointed to the shared folder; every dataset is then an
-    aggregate of that small table. The rollup's size is bounded by days x
+    which is written once to the shared folder and read back; every dataset
+    is then an aggregate of that small table. The rollup's size is bounded by days x
     categories x brands, never by the number of lines.
     """
-    rollup = sales_rollup(lines).checkpoint(eager=True)
+    rollup = materialize(sales_rollup(lines), lines.sparkSession, "report_rollup")
     monthly = monthly_totals(rollup).orderBy("month_end")
     daily = rollup.groupBy("date").agg(
         F.sum("total_amount").cast(TOTAL).alias("total_amount"), F.sum("line_count").alias("line_count")

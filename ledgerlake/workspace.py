@@ -41,3 +41,14 @@ def run_id() -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new folder path under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/ledgerlake/{name}/{run_id()}"
+
+
+def materialize(df, spark: SparkSession, name: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, computes the rows exactly once, and
+    leaves a table that survives the loss of any executor.
+    """
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
