@@ -34,12 +34,6 @@ def date_dim(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> DataF
     return spark.range(days).select(*calendar_attributes(d))
 
 
-def calendar_for_dates(dates: DataFrame, column: str = "date") -> DataFrame:
-    """Calendar rows for each distinct non-null date of ``dates[column]``."""
-    d = dates.select(F.col(column).alias("date")).where(F.col("date").isNotNull()).distinct()
-    return d.select(*calendar_attributes(F.col("date")))
-
-
 def calendar_between(dates: DataFrame, column: str) -> DataFrame:
     """One calendar row per day from the first to the last non-null date of ``dates``.
 

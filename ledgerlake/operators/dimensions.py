@@ -86,11 +86,3 @@ def order_dim(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("line_price").alias("product_price"),
         "quantity",
     )
-
-
-def rejected_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Joined order lines that ``order_dim`` drops because a value is missing."""
-    o = normalize_missing(orders.select(*ORDER_COLUMNS))
-    li = normalize_missing(lines.select(*LINE_COLUMNS))
-    joined = o.join(li, "order_id", "inner")
-    return joined.where(~all_present(joined)).select(*ORDER_COLUMNS, *[c for c in LINE_COLUMNS if c != "order_id"])

@@ -42,15 +42,6 @@ def sales_fact(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataF
     )
 
 
-def rejected_fact_lines(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
-    """Order-dimension rows that the fact drops: unknown product or customer."""
-    no_product = order_dim.join(product_dim.select("product_id"), "product_id", "left_anti")
-    with_product = order_dim.join(product_dim.select("product_id"), "product_id", "left_semi")
-    no_customer = with_product.join(customer_dim.select("customer_id"), "customer_id", "left_anti")
-    cols = order_dim.columns
-    return no_product.select(*cols).unionByName(no_customer.select(*cols))
-
-
 def _violations(fact: DataFrame, column: str, dim: DataFrame, dim_key: str, broadcast_dim: bool) -> DataFrame:
     # Count fact rows per key first: the partial aggregate collapses every hot
     # key to one row per task before anything is shuffled or joined.

@@ -25,8 +25,6 @@ from ledgerlake.workspace import materialize
 
 ALL = "All"
 
-DETAIL_COLUMNS = ("date", "product_name", "product_category", "product_brand", "full_name", "quarter", "total_amount")
-
 # Filter-list fields, in display order, and the detail column each lists.
 OPTION_FIELDS = (
     ("product", "product_name"),

@@ -102,11 +102,6 @@ def build_warehouse(
     return Warehouse(spark, sources, calendar_start, calendar_end, derive)
 
 
-def duplicate_keys(df: DataFrame, key: str) -> int:
-    """Number of key values that occur more than once (an action)."""
-    return df.groupBy(key).count().where(F.col("count") > 1).count()
-
-
 def _metric(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("metric"), F.col("n").cast("bigint").alias("n"))
 

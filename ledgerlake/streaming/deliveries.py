@@ -81,5 +81,3 @@ def csv_drop_status(spark: SparkSession, out_root: str) -> DataFrame:
     return csv_drop.manifest_from_counts(ledger.select("file_name", "row_count")).select(
         "folder", "table_name", "status", "row_count"
     )
-
-

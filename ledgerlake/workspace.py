@@ -24,14 +24,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write to the shared folder and return it."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def run_id() -> str:
     """A sortable, unique name for one run: UTC time then a random suffix."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

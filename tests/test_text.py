@@ -49,3 +49,15 @@ def test_normalize_missing_is_exact_and_case_sensitive(spark):
         expected = None if v in MISSING_TOKENS else v
         assert out[i] == expected, v
     assert normalize_missing(df).columns == ["i", "s"]
+
+
+def test_small_column_helpers(spark):
+    from decimal import Decimal
+
+    from ledgerlake.functions.text import flatten_lines, null_if_missing, round_money
+
+    df = spark.createDataFrame([("1 Road\nTown\r\nST 00123", "N/A", Decimal("2.345"))], "a string, b string, c decimal(10,3)")
+    row = df.select(flatten_lines("a").alias("a"), null_if_missing("b").alias("b"), round_money("c").alias("c")).first()
+    assert row["a"] == "1 Road, Town, ST 00123"
+    assert row["b"] is None
+    assert row["c"] == Decimal("2.34")
