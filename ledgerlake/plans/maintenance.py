@@ -9,6 +9,8 @@ folder first so the old content stays readable until the new one is whole.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -159,6 +161,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     df.repartitionByRange(partition_col, *tie).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, _dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def refresh_partitions(
     spark: SparkSession,
     fresh_rows: DataFrame,
@@ -166,20 +176,30 @@ def refresh_partitions(
     partition_col: str,
     start,
     end,
+    staging_path: str | None = None,
 ) -> DataFrame:
     """Replace the rows of ``path`` whose ``partition_col`` lies in ``[start, end]``.
 
-    The table is partitioned by ``partition_col``; ``fresh_rows`` is filtered
-    to the window and written with dynamic partition overwrite, so only the
-    window's partitions are rewritten and every other partition stays as it
-    is. Rerunning with the same rows changes nothing.
+    The table is partitioned by ``partition_col``. The window's new rows are
+    written once to ``staging_path`` (a fresh folder under the shared folder
+    by default) and then into the table with dynamic partition overwrite, so
+    only the window's partitions are rewritten and every other partition stays
+    as it is. A window value that the table holds but the new rows no longer
+    carry is emptied with a static-partition overwrite of no rows, so no stale
+    row survives. Rerunning with the same rows changes nothing.
     """
+    from ledgerlake.workspace import fresh_dir, run_id
+
     c = F.col(partition_col)
-    window = fresh_rows.where(c.between(F.lit(start), F.lit(end)))
+    lo, hi = F.lit(start), F.lit(end)
+    stage = staging_path or fresh_dir(spark, "window_refresh")
+    fresh_rows.where(c.between(lo, hi)).write.mode("errorifexists").parquet(stage)
+    window = spark.read.schema(fresh_rows.schema).parquet(stage)
+
     # Range-partition on the partition column plus a tie-breaker: each task
-    # writes a contiguous run of dates (few files), and a date holding a large
-    # share of the rows is still split across tasks.
-    tie = [c for c in fresh_rows.columns if c != partition_col][:1]
+    # writes a contiguous run of values (few files), and a value holding a
+    # large share of the rows is still split across tasks.
+    tie = [x for x in fresh_rows.columns if x != partition_col][:1]
     (
         window.repartitionByRange(partition_col, *tie)
         .write.mode("overwrite")
@@ -187,5 +207,26 @@ def refresh_partitions(
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+    # Values in the window that the table holds but the new rows lack: at most
+    # one per window value, so listing them on the driver is bounded.
+    held = spark.read.parquet(path).where(c.between(lo, hi)).select(partition_col).distinct()
+    vanished = [r[0] for r in held.join(window.select(partition_col).distinct(), partition_col, "left_anti").collect()]
+    if vanished:
+        view = f"ledgerlake_window_{run_id().replace('-', '_')}"
+        data_cols = [f for f in fresh_rows.schema.fields if f.name != partition_col]
+        part = fresh_rows.schema[partition_col]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in (*data_cols, part))
+        spark.sql(f"CREATE TABLE {view} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+        try:
+            no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+            for value in vanished:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {view} PARTITION (`{partition_col}` = {_sql_literal(value)}) "
+                    f"SELECT {no_rows} WHERE false"
+                )
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {view}")
+
     table = spark.read.parquet(path)
     return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fresh_rows.schema.fields])

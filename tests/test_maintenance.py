@@ -82,3 +82,16 @@ def test_versioned_replace_validation_failure_publishes_nothing(spark, scratch):
     with pytest.raises(ValueError):
         table.replace(spark.createDataFrame([(2, "bad")], schema), validate=reject)
     assert [tuple(r) for r in table.read().collect()] == [(1, "old")]
+
+
+def test_refresh_partitions_empties_window_dates_without_new_rows(spark, scratch):
+    old = spark.createDataFrame(
+        [(dt.date(2021, 12, 31), 1, 0), (dt.date(2022, 1, 1), 2, 0), (dt.date(2022, 3, 1), 4, 0), (dt.date(2022, 6, 1), 3, 0)],
+        "date date, id long, amount int",
+    )
+    path = f"{scratch}/t"
+    maintenance.write_partitioned(old, path, "date")
+    # 2022-03-01 no longer has any row; 2021-12-31 lies outside the window and stays.
+    fresh = spark.createDataFrame([(dt.date(2022, 1, 1), 2, 20), (dt.date(2022, 6, 1), 3, 30), (dt.date(2021, 12, 31), 1, 99)], old.schema)
+    out = maintenance.refresh_partitions(spark, fresh, path, "date", dt.date(2022, 1, 1), dt.date(2022, 12, 31))
+    assert sorted(map(tuple, out.collect())) == [(dt.date(2021, 12, 31), 1, 0), (dt.date(2022, 1, 1), 2, 20), (dt.date(2022, 6, 1), 3, 30)]
