@@ -57,8 +57,7 @@ def start_csv_drop_ingest(spark: SparkSession, csv_lines: DataFrame, out_root: s
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger = read_batches(spark, out_root, FILE_LEDGER, ledger_schema(spark))
-        earlier = ledger.where(F.col("loaded_in_batch") != batch_id).select("file_name")
+        earlier = read_batches(spark, out_root, FILE_LEDGER, ledger_schema(spark), exclude_batch=batch_id).select("file_name")
         fresh = batch.join(earlier, "file_name", "left_anti").persist()
         for file, table, schema in csv_drop.DELIVERY_FILES:
             write_batch(csv_drop.read_delivered(fresh, file, schema), out_root, table, batch_id)

@@ -51,7 +51,7 @@ def start_fact_append(
         batch = batch.persist()
         write_batch(batch, out_root, "sales_fact", batch_id)
         known = spark.read.schema(schemas.DATE_DIM).parquet(calendar_path).select("date").unionByName(
-            read_batches(spark, out_root, "calendar_added", schemas.DATE_DIM).select("date")
+            read_batches(spark, out_root, "calendar_added", schemas.DATE_DIM, exclude_batch=batch_id).select("date")
         )
         new_dates = batch.select("date").where(F.col("date").isNotNull()).distinct().join(F.broadcast(known), "date", "left_anti")
         write_batch(new_dates.select(*null_attributes(F.col("date"))), out_root, "calendar_added", batch_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -39,11 +40,19 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{table}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """All batches written by ``write_batch`` for ``table``, without the batch column."""
+def read_batches(
+    spark: SparkSession, root: str, table: str, schema: StructType, exclude_batch: int | None = None
+) -> DataFrame:
+    """All batches written by ``write_batch`` for ``table``, without the batch column.
+
+    ``exclude_batch`` leaves out one batch's folder, so that a replayed batch
+    does not mistake its own earlier attempt for previous progress.
+    """
     path = f"{root.rstrip('/')}/{table}"
     try:
         df = spark.read.parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
+    if exclude_batch is not None:
+        df = df.where(F.col("batch_id") != exclude_batch)
     return df.select(*[f.name for f in schema.fields])

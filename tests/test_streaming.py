@@ -95,3 +95,26 @@ def test_csv_drop_stream_loads_each_file_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/product").count() == 2
     batch = {(r["folder"], r["table_name"]): (r["status"], r["row_count"]) for r in csv_drop.delivery_manifest(spark.createDataFrame(f1 + f2, schemas.CSV_LINES)).collect()}
     assert status == batch
+
+
+def test_replayed_batch_keeps_its_calendar_dates(spark, scratch):
+    """A batch run twice (as after a failure) writes the same fact rows and added dates."""
+    from ledgerlake.streaming.sources import read_batches
+
+    src = fixtures.sources(spark)
+    cal.date_dim(spark).write.parquet(f"{scratch}/calendar")
+    pdim, cdim = dims.product_dim(src.product), dims.customer_dim(src.customer)
+    lines = spark.createDataFrame(fixtures.order_items(), schemas.ORDER_ITEMS)
+    facts = sales_stream.fact_rows(lines, src.orders, pdim, cdim)
+    # Two fresh checkpoints over the same arrival: batch 0 runs twice, as a replay would.
+    landing = f"{scratch}/landing"
+    _arrive(spark, fixtures.order_items(), schemas.ORDER_ITEMS, landing, "a")
+    for ck in ("ck1", "ck2"):
+        q = sales_stream.start_fact_append(
+            spark, read_stream(spark, landing, schemas.ORDER_ITEMS), src.orders, pdim, cdim,
+            f"{scratch}/calendar", f"{scratch}/out", f"{scratch}/{ck}",
+        )
+        q.awaitTermination()
+    added = read_batches(spark, f"{scratch}/out", "calendar_added", schemas.DATE_DIM).collect()
+    assert [r["date"] for r in added] == [dt.date(2023, 2, 10)]
+    assert _bag(sales_stream.read_fact(spark, f"{scratch}/out")) == _bag(facts)
