@@ -58,7 +58,8 @@ def start_csv_drop_ingest(spark: SparkSession, csv_lines: DataFrame, out_root: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, out_root, FILE_LEDGER, ledger_schema(spark), exclude_batch=batch_id).select("file_name")
-        fresh = batch.join(earlier, "file_name", "left_anti").persist()
+        # Records equal in (file_name, line_no) are copies of one delivered record.
+        fresh = batch.dropDuplicates(["file_name", "line_no"]).join(earlier, "file_name", "left_anti").persist()
         for file, table, schema in csv_drop.DELIVERY_FILES:
             write_batch(csv_drop.read_delivered(fresh, file, schema), out_root, table, batch_id)
         files = csv_drop.file_counts(fresh).withColumn("loaded_in_batch", F.lit(batch_id).cast("long"))

@@ -81,7 +81,7 @@ def test_csv_drop_stream_loads_each_file_once(spark, scratch):
     f1 = [("d1/products.csv", 1, header), ("d1/products.csv", 2, "1,Lamp,A lamp.,Home,Acme,20.00,3")]
     f2 = [("d2/products.csv", 1, header), ("d2/products.csv", 2, "2,Rug,A rug.,Home,Crest,50.00,1")]
     landing = f"{scratch}/landing"
-    _arrive(spark, f1, schemas.CSV_LINES, landing, "a")
+    _arrive(spark, f1 + f1, schemas.CSV_LINES, landing, "a")  # delivered twice in one batch
 
     def run():
         deliveries.start_csv_drop_ingest(spark, read_stream(spark, landing, schemas.CSV_LINES), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
