@@ -84,7 +84,8 @@ def bind_by_header(csv_lines: DataFrame, file: str, schema: StructType, normaliz
     A column absent from a file's header is null for that file's rows.
     """
     width = max(16, 2 * len(schema.fields))
-    files = csv_lines.where(base_name(F.col("file_name")) == F.lit(file))
+    # Rows equal in (file_name, line_no) are copies of one delivered record.
+    files = csv_lines.where(base_name(F.col("file_name")) == F.lit(file)).dropDuplicates(["file_name", "line_no"])
     headers = files.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"),
         F.transform(parse_record(F.col("line"), width), lambda h: strip(h)).alias("_header"),
@@ -115,8 +116,9 @@ def read_delivered(csv_lines: DataFrame, file: str, schema: StructType, normaliz
 
 
 def file_counts(csv_lines: DataFrame) -> DataFrame:
-    """``file_name, row_count``: records after the header, per delivered file."""
-    return csv_lines.groupBy("file_name").agg(
+    """``file_name, row_count``: records after the header, per delivered file (copies counted once)."""
+    records = csv_lines.select("file_name", "line_no").dropDuplicates(["file_name", "line_no"])
+    return records.groupBy("file_name").agg(
         F.sum(F.when(F.col("line_no") > 1, 1).otherwise(0)).cast("bigint").alias("row_count")
     )
 

@@ -19,9 +19,12 @@ def test_csv_records_bind_by_header_name(spark):
         ("b/orders.csv", 1, "billing_address,order_status,order_id,shipping_address,order_date,customer_id"),
         ("b/orders.csv", 2, '"2 ""Elm""\nStreet", pending ,2,  3 Lane ,05/06/2022,8'),
         ("b/orders.csv", 3, ",Shipped,3,x,,9"),
+        ("b/orders.csv", 3, ",Shipped,3,x,,9"),  # a copy of the same record
     ]
     df = spark.createDataFrame(rows, schemas.CSV_LINES)
-    got = {r["order_id"]: r for r in csv_drop.read_delivered(df, "orders.csv", schemas.ORDERS).collect()}
+    rows_out = csv_drop.read_delivered(df, "orders.csv", schemas.ORDERS).collect()
+    assert len(rows_out) == 3
+    got = {r["order_id"]: r for r in rows_out}
     assert got[1]["shipping_address"] == "1 Road, Town"
     assert got[1]["billing_address"] is None
     assert got[1]["order_date"] == dt.date(2021, 3, 4)
