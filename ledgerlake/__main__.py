@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m ledgerlake JOB SOURCE_DIR [--output PATH] [--show N]
+        [--product NAME] [--customer NAME] [--category C] [--brand B] [--start DATE] [--end DATE]
 
 ``JOB`` is a function of ``ledgerlake.jobs`` (``python -m ledgerlake --list``
 prints them). The result is written as Parquet to ``--output`` or, without
-it, its first ``--show`` rows are printed. The session comes from the
+it, its first ``--show`` rows are printed. Report jobs take the filter
+flags (exact names; dates inclusive, ``YYYY-MM-DD``). The session comes from the
 environment (``spark-submit`` or a local default); jobs that keep tables
 write them under ``spark.checkpoint.dir``.
 """
@@ -33,6 +35,8 @@ def main(argv=None) -> int:
     parser.add_argument("--output", help="write the result as Parquet here (overwrite)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    for flag in ("product", "customer", "category", "brand", "start", "end"):
+        parser.add_argument(f"--{flag}", help=f"report filter: {flag}")
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.list or not args.job:
@@ -44,8 +48,20 @@ def main(argv=None) -> int:
         parser.error(f"unknown job {args.job!r} or missing SOURCE_DIR; use --list")
     from pyspark.sql import SparkSession
 
+    from ledgerlake.plans.report import SalesFilter
+
+    fn = known[args.job]
+    kwargs = {}
+    values = {k: getattr(args, k) for k in ("product", "customer", "category", "brand", "start", "end")}
+    if any(v is not None for v in values.values()):
+        if "sales_filter" not in inspect.signature(fn).parameters:
+            parser.error(f"job {args.job!r} takes no report filter")
+        kwargs["sales_filter"] = SalesFilter(
+            product_name=values["product"], full_name=values["customer"], category=values["category"],
+            brand=values["brand"], start=values["start"], end=values["end"],
+        )
     spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.source_dir)
+    result = fn(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -3,8 +3,9 @@
 Every job reads the whole source tables under ``source_dir`` and returns a
 DataFrame; jobs that must leave tables behind write them under a fresh folder
 in the shared ``spark.checkpoint.dir`` and return what they wrote, read back.
-The calendar defaults to 2021-01-01 .. 2022-12-31 and reports are unfiltered
-unless a filter is passed.
+The calendar defaults to 2021-01-01 .. 2022-12-31. Report jobs take an
+optional ``report.SalesFilter`` (product, customer, category, brand, dates)
+and are unfiltered without one.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from ledgerlake.functions.text import normalize_missing
 from ledgerlake.operators import audits
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
-from ledgerlake.operators.fact import fact_key_violations
+from ledgerlake.operators.fact import check_fact_keys, fact_key_violations
 from ledgerlake.plans import generate, report
+from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
 from ledgerlake.sources.tables import TABLE_FILES, read_sources, read_table
@@ -95,9 +97,6 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     and the dimensions (a failed check raises and publishes nothing), and the
     published table is returned.
     """
-    from ledgerlake.operators.fact import check_fact_keys
-    from ledgerlake.plans.maintenance import VersionedTable
-
     w = warehouse(spark, source_dir)
     table = VersionedTable(spark, fresh_dir(spark, "sales_fact"), schemas.SALES_FACT)
     return table.replace(
@@ -121,64 +120,64 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- report -----------------------------------------------------------------
 
 
-def sales_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_detail(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """The report's selected lines with product, customer and quarter (no filter)."""
-    return selected_lines(spark, source_dir)
+    return selected_lines(spark, source_dir, sales_filter)
 
 
-def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Monthly revenue of all sales, empty months inside the span filled with zero."""
-    return report.monthly_sales(selected_lines(spark, source_dir))
+    return report.monthly_sales(selected_lines(spark, source_dir, sales_filter))
 
 
-def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales_by_category(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Gap-filled monthly revenue per product category."""
-    return report.monthly_sales_by(selected_lines(spark, source_dir), "product_category")
+    return report.monthly_sales_by(selected_lines(spark, source_dir, sales_filter), "product_category")
 
 
-def monthly_sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales_by_brand(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Gap-filled monthly revenue per brand."""
-    return report.monthly_sales_by(selected_lines(spark, source_dir), "product_brand")
+    return report.monthly_sales_by(selected_lines(spark, source_dir, sales_filter), "product_brand")
 
 
-def monthly_sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales_by_customer(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Gap-filled monthly revenue per customer full name."""
-    return report.monthly_sales_by(selected_lines(spark, source_dir), "full_name")
+    return report.monthly_sales_by(selected_lines(spark, source_dir, sales_filter), "full_name")
 
 
-def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_sales(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Revenue and line count per day with sales."""
-    return report.daily_sales(selected_lines(spark, source_dir))
+    return report.daily_sales(selected_lines(spark, source_dir, sales_filter))
 
 
-def sales_by_category_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_category_quarter(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Revenue per quarter (years merged) and category, backfilled dates left out."""
-    return report.sales_by_category_quarter(selected_lines(spark, source_dir))
+    return report.sales_by_category_quarter(selected_lines(spark, source_dir, sales_filter))
 
 
-def sales_by_category_quarter_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_category_quarter_year(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Revenue per year, quarter and category from each line's own date."""
-    return report.sales_by_category_quarter_year(selected_lines(spark, source_dir))
+    return report.sales_by_category_quarter_year(selected_lines(spark, source_dir, sales_filter))
 
 
-def category_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_series(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """One (quarter, revenue) series per category for the category-quarter chart."""
-    return report.category_series(report.sales_by_category_quarter(selected_lines(spark, source_dir)))
+    return report.category_series(report.sales_by_category_quarter(selected_lines(spark, source_dir, sales_filter)))
 
 
-def lines_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+def lines_by_brand(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Sales lines per brand, largest first."""
-    return report.lines_by(selected_lines(spark, source_dir), "product_brand")
+    return report.lines_by(selected_lines(spark, source_dir, sales_filter), "product_brand")
 
 
-def lines_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def lines_by_category(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Sales lines per category, largest first."""
-    return report.lines_by(selected_lines(spark, source_dir), "product_category")
+    return report.lines_by(selected_lines(spark, source_dir, sales_filter), "product_category")
 
 
-def share_of_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def share_of_lines(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Each brand's and category's share of the sales lines."""
-    lines = selected_lines(spark, source_dir)
+    lines = selected_lines(spark, source_dir, sales_filter)
     return report.share_of_lines(report.lines_by(lines, "product_brand"), report.lines_by(lines, "product_category"))
 
 
@@ -192,9 +191,9 @@ def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.filter_options(spark, selected_lines(spark, source_dir))
 
 
-def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def date_bounds(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """First and last sale date."""
-    return report.date_bounds(selected_lines(spark, source_dir))
+    return report.date_bounds(selected_lines(spark, source_dir, sales_filter))
 
 
 def approx_option_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,14 +213,14 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_report(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """The five report datasets from one pass, as one long table."""
-    return report.sales_report(selected_lines(spark, source_dir)).as_long()
+    return report.sales_report(selected_lines(spark, source_dir, sales_filter)).as_long()
 
 
-def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """The ten product names with the most revenue in each category."""
-    return report.top_products_by_category(selected_lines(spark, source_dir), k=10)
+    return report.top_products_by_category(selected_lines(spark, source_dir, sales_filter), k=10)
 
 
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
