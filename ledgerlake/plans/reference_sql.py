@@ -279,6 +279,32 @@ UNION ALL SELECT 'orders', count(*) FROM shop_orders
 UNION ALL SELECT 'order_items', count(*) FROM order_lines
 """
 
+REFRESH_WAREHOUSE_SQL = _q("""
+SELECT 'customer_dim' AS table_name, count(*) AS row_count FROM customer_dim
+UNION ALL SELECT 'product_dim', count(*) FROM product_dim
+UNION ALL SELECT 'order_dim', count(*) FROM order_dim
+UNION ALL SELECT 'date_dim', (SELECT count(*) FROM cal) + (SELECT count(*) FROM missing)
+UNION ALL SELECT 'sales_fact', count(*) FROM sales_fact
+""")
+SALES_REPORT_SQL = _q("""
+, m AS (SELECT last_day(date) AS month_end, SUM(total_amount) AS total FROM detail GROUP BY 1),
+b AS (SELECT min(month_end) AS lo, max(month_end) AS hi FROM m),
+s AS (SELECT last_day(CAST(unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+        CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM b WHERE lo IS NOT NULL)
+SELECT 'monthly' AS dataset, NULL::VARCHAR AS label, s.month_end AS period, NULL::INT AS quarter, NULL::BIGINT AS line_count,
+       CAST(COALESCE(m.total, 0) AS DECIMAL(29,4)) AS total_amount
+FROM s LEFT JOIN m ON s.month_end = m.month_end
+UNION ALL
+SELECT 'daily', NULL, date, NULL, count(*), CAST(SUM(total_amount) AS DECIMAL(29,4)) FROM detail GROUP BY date
+UNION ALL
+SELECT 'category_quarter', product_category, NULL, quarter, NULL, CAST(SUM(total_amount) AS DECIMAL(29,4))
+FROM detail WHERE quarter IS NOT NULL AND product_category IS NOT NULL GROUP BY quarter, product_category
+UNION ALL
+SELECT 'brand_mix', product_brand, NULL, NULL, count(*), NULL FROM detail WHERE product_brand IS NOT NULL GROUP BY product_brand
+UNION ALL
+SELECT 'category_mix', product_category, NULL, NULL, count(*), NULL FROM detail WHERE product_category IS NOT NULL GROUP BY product_category
+""")
+
 # Query name -> reference SQL.
 ORACLES = {
     "normalize_missing": NORMALIZE_MISSING_SQL,
@@ -319,6 +345,8 @@ ORACLES = {
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
     "top_products_by_category": TOP_PRODUCTS_BY_CATEGORY_SQL,
     "extract_sources": EXTRACT_SOURCES_SQL,
+    "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
+    "sales_report": SALES_REPORT_SQL,
     # The streamed fact and daily totals, once every line has arrived, and the
     # customer dimension read back from its CSV copy, equal their batch results.
     "stream_fact_append": SALES_FACT_SQL,
