@@ -18,6 +18,7 @@ from ledgerlake.operators import audits
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators.fact import check_fact_keys, fact_key_violations
+from ledgerlake.operators.fact import sales_fact as build_fact
 from ledgerlake.plans import generate, report
 from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, refresh_warehouse
@@ -93,16 +94,20 @@ def derived_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, replaced in full as a new table version once its keys check out.
 
-    The new rows are written first, checked against the backfilled calendar
-    and the dimensions (a failed check raises and publishes nothing), and the
+    The order-line dimension is written once and read back, because both the
+    fact and the backfilled calendar it is checked against are built from it.
+    The new rows are written, checked against that calendar and the
+    dimensions (a failed check raises and publishes nothing), and the
     published table is returned.
     """
     w = warehouse(spark, source_dir)
+    order = materialize(w.order_dim, spark, "order_dim")
+    calendar = cal.backfill_dates(w.base_calendar, order, "order_date")
     table = VersionedTable(spark, fresh_dir(spark, "sales_fact"), schemas.SALES_FACT)
     return table.replace(
-        w.sales_fact,
+        build_fact(order, w.product_dim, w.customer_dim),
         sort_within=["date"],
-        validate=lambda fact: check_fact_keys(fact, w.date_dim, w.customer_dim, w.product_dim),
+        validate=lambda fact: check_fact_keys(fact, calendar, w.customer_dim, w.product_dim),
     )
 
 
