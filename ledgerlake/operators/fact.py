@@ -42,10 +42,10 @@ def sales_fact(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataF
     )
 
 
-def _violations(fact: DataFrame, column: str, dim: DataFrame, dim_key: str, broadcast_dim: bool) -> DataFrame:
-    # Count fact rows per key first: the partial aggregate collapses every hot
-    # key to one row per task before anything is shuffled or joined.
-    per_key = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+def _violations(per_keys: DataFrame, column: str, dim: DataFrame, dim_key: str, broadcast_dim: bool) -> DataFrame:
+    # Fact rows per key, from the shared per-key-triple counts: a hot key is
+    # one row per task long before anything is joined.
+    per_key = per_keys.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n"))
     keys = dim.select(F.col(dim_key).alias(column))
     if broadcast_dim:
         keys = F.broadcast(keys)
@@ -59,13 +59,16 @@ def fact_key_violations(fact: DataFrame, calendar: DataFrame, customer_dim: Data
     """Fact rows whose date, customer or product has no equal key in its dimension.
 
     Exactly three rows: ``date``, ``customer_id``, ``product_id``. Null keys
-    never violate. The calendar has one row per day and is broadcast; the
-    other dimensions are left to the planner.
+    never violate. The fact is aggregated once to row counts per (date,
+    customer, product); the three checks read that one aggregate, so the fact
+    is computed once however it was built. The calendar has one row per day
+    and is broadcast; the other dimensions are left to the planner.
     """
+    per_keys = fact.groupBy("date", "customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        _violations(fact, "date", calendar, "date", True)
-        .unionByName(_violations(fact, "customer_id", customer_dim, "customer_id", False))
-        .unionByName(_violations(fact, "product_id", product_dim, "product_id", False))
+        _violations(per_keys, "date", calendar, "date", True)
+        .unionByName(_violations(per_keys, "customer_id", customer_dim, "customer_id", False))
+        .unionByName(_violations(per_keys, "product_id", product_dim, "product_id", False))
     )
 
 
