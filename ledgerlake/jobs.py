@@ -249,8 +249,7 @@ def out_of_calendar_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact total against the monthly, daily and category-quarter totals."""
     w = warehouse(spark, source_dir)
-    lines = report.sales_detail(w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar)
-    return audits.reconcile(spark, w.sales_fact, lines, w.base_calendar)
+    return audits.reconcile(spark, w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar)
 
 
 # --- audits -----------------------------------------------------------------
