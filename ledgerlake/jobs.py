@@ -70,8 +70,15 @@ def order_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The default calendar; logs how many distinct order dates fall outside it."""
-    cal.report_dates_outside(read_table(spark, source_dir, "orders"))
+    """The default calendar; reports how many distinct order dates fall outside it.
+
+    The count is logged and kept as a one-row report table
+    (``calendar_start, calendar_end, dates_outside``) in the shared folder.
+    """
+    outside = cal.report_dates_outside(read_table(spark, source_dir, "orders"))
+    spark.createDataFrame(
+        [(cal.DEFAULT_START, cal.DEFAULT_END, outside)], "calendar_start date, calendar_end date, dates_outside bigint"
+    ).coalesce(1).write.parquet(fresh_dir(spark, "date_dim_report"))
     return cal.date_dim(spark)
 
 
