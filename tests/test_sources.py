@@ -37,6 +37,7 @@ def test_csv_records_bind_by_header_name(spark):
 
 
 def test_ingest_reports_missing_files(spark, scratch):
+    # Made-up delivery folder holding only two of the four files.
     rows = [
         ("f1/products.csv", 1, "product_id,product_name,product_description,product_category,product_brand,product_price,product_quantity"),
         ("f1/products.csv", 2, "1,Lamp,A lamp.,Home,Acme,20.00 ,3"),

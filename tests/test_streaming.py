@@ -77,6 +77,7 @@ def test_dump_ingest_counts_once_across_restarts(spark, scratch):
 
 
 def test_csv_drop_stream_loads_each_file_once(spark, scratch):
+    # Made-up delivery files for the test.
     header = "product_id,product_name,product_description,product_category,product_brand,product_price,product_quantity"
     f1 = [("d1/products.csv", 1, header), ("d1/products.csv", 2, "1,Lamp,A lamp.,Home,Acme,20.00,3")]
     f2 = [("d2/products.csv", 1, header), ("d2/products.csv", 2, "2,Rug,A rug.,Home,Crest,50.00,1")]

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from ledgerlake.functions.text import MISSING_TOKENS, normalize_missing, strip, title_case
 
+# Made-up names and padding cases for the tests.
 CASES = [
     "o'NEIL",
     "mary-jane",
