@@ -21,7 +21,7 @@ from ledgerlake.operators.fact import check_fact_keys, fact_key_violations
 from ledgerlake.operators.fact import sales_fact as build_fact
 from ledgerlake.plans import generate, report
 from ledgerlake.plans.maintenance import VersionedTable
-from ledgerlake.plans.warehouse import Warehouse, build_warehouse, refresh_warehouse
+from ledgerlake.plans.warehouse import Warehouse, build_warehouse, read_published, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
 from ledgerlake.sources.tables import TABLE_FILES, read_sources, read_table
 from ledgerlake.streaming import deliveries
@@ -41,6 +41,20 @@ def selected_lines(spark: SparkSession, source_dir: str, sales_filter: report.Sa
     return report.sales_lines(w.order_dim, w.product_dim, w.customer_dim, w.base_calendar, sales_filter)
 
 
+def published_lines(spark: SparkSession, warehouse_root: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
+    """The report's selected lines over the newest published warehouse under ``warehouse_root``.
+
+    This is how dashboards read at scale: the daily refresh builds the tables
+    once, and every report query reads the stored fact (sorted by date, so a
+    date range skips row groups) and dimensions instead of rebuilding them.
+    Any report function of ``ledgerlake.plans.report`` applies to the result.
+    """
+    tables = read_published(spark, warehouse_root)
+    return report.sales_detail(
+        tables["sales_fact"], tables["product_dim"], tables["customer_dim"], tables["date_dim"], sales_filter
+    )
+
+
 # --- staging and dimensions -------------------------------------------------
 
 

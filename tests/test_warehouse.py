@@ -37,3 +37,18 @@ def test_key_check_counts_and_raises(spark):
     check_fact_keys(wh.sales_fact, wh.date_dim, wh.customer_dim, wh.product_dim)
     with pytest.raises(KeyCheckError):
         check_fact_keys(wh.sales_fact, wh.date_dim, wh.customer_dim.where(F.col("customer_id") != 1), wh.product_dim)
+
+
+def test_reports_over_the_published_warehouse_match_the_sources(spark, sf0001, scratch):
+    from ledgerlake import jobs
+    from ledgerlake.plans import report
+    from ledgerlake.plans.report import SalesFilter
+    from ledgerlake.sources.tables import read_sources
+    from tests.compare import as_bag
+
+    refresh_warehouse(spark, read_sources(spark, sf0001), scratch)
+    flt = SalesFilter(start="2021-01-01", end="2022-06-30")
+    stored = jobs.published_lines(spark, scratch, flt)
+    built = jobs.selected_lines(spark, sf0001, flt)
+    assert as_bag(stored.collect()) == as_bag(built.collect())
+    assert as_bag(report.monthly_sales(stored).collect()) == as_bag(report.monthly_sales(built).collect())
