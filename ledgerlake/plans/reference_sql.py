@@ -12,6 +12,12 @@ unfiltered, as the jobs' defaults.
 from __future__ import annotations
 
 from ledgerlake.functions.text import MISSING_TOKENS, STRIP_CHARS
+from ledgerlake.sources.delivery_sql import (
+    CSV_DROP_STATUS_SQL,
+    DUMP_KIND_COUNTS_SQL,
+    DUMP_ORDER_ITEMS_SQL,
+    EXPORT_INSERT_DUMP_SQL,
+)
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _CASED = r"\p{Ll}\p{Lu}\p{Lt}"
@@ -346,6 +352,12 @@ ORACLES = {
     "top_products_by_category": TOP_PRODUCTS_BY_CATEGORY_SQL,
     "extract_sources": EXTRACT_SOURCES_SQL,
     "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
+    "export_insert_dump": EXPORT_INSERT_DUMP_SQL,
+    "ingest_csv_drop": CSV_DROP_STATUS_SQL,
+    "stream_csv_drop_ingest": CSV_DROP_STATUS_SQL,
+    "load_insert_dump": DUMP_KIND_COUNTS_SQL,
+    "stream_dump_ingest": DUMP_KIND_COUNTS_SQL,
+    "dump_order_items": DUMP_ORDER_ITEMS_SQL,
     "sales_report": SALES_REPORT_SQL,
     # The streamed fact and daily totals, once every line has arrived, and the
     # customer dimension read back from its CSV copy, equal their batch results.
