@@ -10,6 +10,9 @@ and are unfiltered without one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas
@@ -23,7 +26,7 @@ from ledgerlake.plans import generate, report
 from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, read_published, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
-from ledgerlake.sources.tables import TABLE_FILES, read_sources, read_table
+from ledgerlake.sources.tables import TABLE_FILES, Sources, read_sources, read_table
 from ledgerlake.streaming import deliveries
 from ledgerlake.streaming import sales as sales_stream
 from ledgerlake.streaming.sources import read_stream
@@ -36,8 +39,17 @@ def warehouse(spark: SparkSession, source_dir: str, derive: bool = False) -> War
 
 
 def selected_lines(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
-    """The report's selected lines, built from the sources in one pass (see ``report.sales_lines``)."""
-    w = warehouse(spark, source_dir)
+    """The report's selected lines, built from the sources in one pass (see ``report.sales_lines``).
+
+    Product, category and brand filters are also stated on the raw catalogue,
+    so they reach its Parquet scan as pushed filters.
+    """
+    src = read_sources(spark, source_dir)
+    preds = sales_filter.source_product_predicates() if sales_filter else []
+    if preds:
+        product = src.product.where(reduce(and_, preds))
+        src = Sources(src.customer, product, src.orders, src.order_items)
+    w = build_warehouse(spark, src)
     return report.sales_lines(w.order_dim, w.product_dim, w.customer_dim, w.base_calendar, sales_filter)
 
 

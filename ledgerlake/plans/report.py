@@ -77,6 +77,16 @@ class SalesFilter:
                 preds.append(self._equals(column, v))
         return preds
 
+    def source_product_predicates(self) -> list[Column]:
+        """The product filters stated on the raw catalogue columns, for Parquet push-down.
+
+        Exact: a value that is not a missing-value token equals the cleaned
+        column exactly where it equals the raw one, and a token matches no
+        cleaned row either way (its rows are nulled and dropped). Not offered
+        with a collation, whose comparison is not a plain equality.
+        """
+        return self.product_predicates() if self.collation is None else []
+
     def customer_predicates(self) -> list[Column]:
         v = self._active(self.full_name)
         return [self._equals("full_name", v)] if v is not None else []

@@ -76,3 +76,16 @@ def test_hot_product_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("brand", ["Norvik", "Kel'Vora", "NA", ""])
+def test_brand_filter_on_the_raw_catalogue_keeps_the_same_lines(spark, sf001, brand):
+    from tests.compare import as_bag
+
+    flt = SalesFilter(brand=brand)
+    pushed = jobs.selected_lines(spark, sf001, flt)
+    w = jobs.warehouse(spark, sf001)
+    plain = report.sales_lines(w.order_dim, w.product_dim, w.customer_dim, w.base_calendar, flt)
+    assert as_bag(pushed.collect()) == as_bag(plain.collect())
+    if brand == "Norvik":
+        assert "EqualTo(product_brand,Norvik)" in _plan(pushed)
