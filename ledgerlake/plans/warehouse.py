@@ -129,7 +129,10 @@ def validation_metrics(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r["metric"]: r["n"] for r in union.collect()}
 
 
-def _write(df: DataFrame, path: str, sort_within=None) -> None:
+def _write(df: DataFrame, path: str, sort_within=None, cluster_by=None) -> None:
+    """Write a table; ``cluster_by`` range-partitions first so each file covers a narrow key range."""
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     df.write.mode("errorifexists").parquet(path)
@@ -137,7 +140,7 @@ def _write(df: DataFrame, path: str, sort_within=None) -> None:
 
 def _write_all(writes) -> None:
     """Run independent writes as concurrent Spark jobs; re-raise the first failure."""
-    run_together([lambda df=df, path=path, sort=sort: _write(df, path, sort) for df, path, sort in writes])
+    run_together([lambda w=w: _write(*w) for w in writes])
 
 
 def refresh_warehouse(
@@ -183,7 +186,9 @@ def refresh_warehouse(
         [
             # One row per day: a single output file is enough.
             (cal.backfill_dates(base, order, "order_date", derive=derive).coalesce(1), paths["date_dim"], ["date"]),
-            (sales_fact(order, product, customer), paths["sales_fact"], ["date"]),
+            # Date-clustered files: a date filter skips most of them by their
+            # min/max statistics. The order id splits a hot date across tasks.
+            (sales_fact(order, product, customer), paths["sales_fact"], ["date"], ["date", "order_id"]),
         ]
     )
 
