@@ -140,6 +140,7 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.replace(
         build_fact(order, w.product_dim, w.customer_dim),
         sort_within=["date"],
+        cluster_by=["date", "order_id"],
         validate=lambda fact: check_fact_keys(fact, calendar, w.customer_dim, w.product_dim),
     )
 

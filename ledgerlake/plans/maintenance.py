@@ -81,16 +81,21 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def replace(self, df: DataFrame, sort_within: list[str] | None = None, validate=None) -> DataFrame:
+    def replace(
+        self, df: DataFrame, sort_within: list[str] | None = None, validate=None, cluster_by: list[str] | None = None
+    ) -> DataFrame:
         """Write ``df`` (cast to the table schema) as a new version, then publish it.
 
-        ``validate``, if given, is called with the written rows before the
-        version is published; an exception from it leaves the previous
-        version current.
+        ``cluster_by`` range-partitions the rows first, so each file covers a
+        narrow range of those columns. ``validate``, if given, is called with
+        the written rows before the version is published; an exception from it
+        leaves the previous version current.
         """
         version = run_id()
         path = f"{self.root}/versions/{version}"
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        if cluster_by:
+            out = out.repartitionByRange(*cluster_by)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("errorifexists").parquet(path)
