@@ -57,8 +57,9 @@ def published_lines(spark: SparkSession, warehouse_root: str, sales_filter: repo
     """The report's selected lines over the newest published warehouse under ``warehouse_root``.
 
     This is how dashboards read at scale: the daily refresh builds the tables
-    once, and every report query reads the stored fact (sorted by date, so a
-    date range skips row groups) and dimensions instead of rebuilding them.
+    once, and every report query reads the stored fact (clustered and sorted
+    by date, so a date range skips files and row groups) and dimensions
+    instead of rebuilding them.
     Any report function of ``ledgerlake.plans.report`` applies to the result.
     """
     tables = read_published(spark, warehouse_root)
