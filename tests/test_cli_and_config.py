@@ -28,3 +28,24 @@ def test_cli_lists_every_job_with_a_description(capsys):
 def test_cli_rejects_a_filter_for_a_job_without_one():
     with pytest.raises(SystemExit):
         main(["csv_scan", "/nowhere", "--brand", "Acme"])
+
+
+def test_cli_writes_a_filtered_report(spark, sf0001, scratch):
+    from ledgerlake import jobs
+    from ledgerlake.plans.report import SalesFilter
+    from tests.compare import as_bag
+
+    out = f"{scratch}/monthly"
+    assert main(["monthly_sales", sf0001, "--brand", "Norvik", "--start", "2021-01-01", "--end", "2021-12-31", "--output", out]) == 0
+    expected = jobs.monthly_sales(spark, sf0001, SalesFilter(brand="Norvik", start="2021-01-01", end="2021-12-31"))
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(expected.collect())
+
+
+def test_apply_sets_runtime_settings(spark):
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    old = spark.conf.get(key)
+    try:
+        config.apply(spark, {key: "7"})
+        assert spark.conf.get(key) == "7"
+    finally:
+        spark.conf.set(key, old)
