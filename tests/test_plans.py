@@ -16,7 +16,9 @@ def test_report_plan_is_jvm_only_and_pushes_filters(spark, sf001):
     plan = _plan(report.monthly_sales(lines))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "product_brand" in plan and "PushedFilters" in plan
+    assert "EqualTo(product_brand,Norvik)" in plan
+    # Scan metadata is abbreviated in plan strings; the date bound's operator and column show.
+    assert "GreaterThanOrEqual(order_dat" in plan
 
 
 READ_ONLY_JOBS = (
