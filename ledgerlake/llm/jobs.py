@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact, secret_scan, sharding, simhash
+from ledgerlake.llm import bpe, exact, secret_scan, sharding, simhash
 from ledgerlake.workspace import fresh_dir
 
 #: Output shards of a corpus; more than the writers of one run, few enough for large files.
@@ -52,3 +52,15 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         F.col("path").alias("doc_id"), *counts, F.sha2(_digest(base), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans")
     )
+
+
+def encoded_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document the number of its tokens and digests of its token ids and of the text they decode to."""
+    definition = bpe.tokenizer_text(tokenizer)
+    encoded = bpe.encode_texts(spark, _documents(spark, source_dir), definition)
+    return bpe.decode_ids(spark, encoded, definition).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
