@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, exact, secret_scan, sharding, simhash
+from ledgerlake.llm import bpe, exact, mixing, quality, secret_scan, sharding, simhash
 from ledgerlake.workspace import fresh_dir
 
 #: Output shards of a corpus; more than the writers of one run, few enough for large files.
@@ -64,3 +64,14 @@ def encoded_documents(spark: SparkSession, source_dir: str, tokenizer: str | Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document and whether it is kept."""
+    scored = quality.quality_scores(spark, _documents(spark, source_dir).select("doc_id", "text"))
+    return scored.select("doc_id", "quality", (F.col("quality") >= quality.KEEP).alias("kept"))
+
+
+def mixed_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a mix of its sources takes, against the source's size and target."""
+    return mixing.words_taken(spark, _documents(spark, source_dir), weights=(5, 2, 1), share=1.5, most=2.0)
