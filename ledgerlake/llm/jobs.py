@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, exact, mixing, quality, secret_scan, sharding, simhash
+from ledgerlake.llm import bpe, exact, language, maxscore, mixing, quality, secret_scan, sharding, simhash
 from ledgerlake.workspace import fresh_dir
 
 #: Output shards of a corpus; more than the writers of one run, few enough for large files.
@@ -75,3 +75,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document a mix of its sources takes, against the source's size and target."""
     return mixing.words_taken(spark, _documents(spark, source_dir), weights=(5, 2, 1), share=1.5, most=2.0)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return maxscore.top_matches(spark, vectors, F.col("vec_id") % 50 == 0, k=5, scale=256.0)
+
+
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every web page, with a text model learnt from the labelled documents."""
+    model = language.fit_text_model(_documents(spark, source_dir))
+    return language.page_languages(spark, spark.read.parquet(f"{source_dir}/pages.parquet"), model)
