@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +49,7 @@ class ByteBpe:
     """Encodes and decodes as the ``tokenizers`` library does with the same file, several times as fast."""
 
     def __init__(self, definition: str):
-        self.plain = Tokenizer.from_str(definition)
-        self.plain.no_truncation()
-        self.plain.no_padding()
+        self.definition = definition
         model = json.loads(definition)
         names = _byte_names()
         ranks = {bytes(names[c] for c in token): n for token, n in model["model"]["vocab"].items() if set(token) <= names.keys()}
@@ -60,6 +58,13 @@ class ByteBpe:
             ranks.pop(token.encode(), None)
         self.fast = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         try:
             return np.asarray(self.fast.encode_to_numpy(text, allowed_special="all"), np.int32)
@@ -177,7 +182,7 @@ def encode_texts(
     definition: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    most_shared: int = 8192,
+    most_shared: int = 4096,
 ) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each row's whole text; null encodes as empty.
 

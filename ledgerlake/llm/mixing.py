@@ -22,7 +22,7 @@ from ledgerlake.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one task numbers in a sequence.
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 5_000
 
 
 @dataclass

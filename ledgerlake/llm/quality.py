@@ -132,8 +132,10 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> t
 
 
 def fit(rows: np.ndarray, sound: np.ndarray, rounds: int = 200, rate: float = 4.0) -> np.ndarray:
-    """Weights, the bias last, of a logistic scorer trained on soft labels; both classes weigh the same."""
-    rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32)
+    """Weights, the bias last, of a logistic scorer trained on soft labels; both classes weigh the same.
+
+    The last column of ``rows`` is one for every text.
+    """
     weight = sound / max(1e-9, sound.sum()) + (1 - sound) / max(1e-9, (1 - sound).sum())
     weights, speed = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
     for _ in range(rounds):
@@ -161,13 +163,19 @@ def train(spark: SparkSession, texts: DataFrame, sample_rows: int = 4000, seed:
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [features(t).astype(np.float32).tobytes() for t in batch["text"]]
+            rows = [features(t).astype(np.float16).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"features": rows, "sound": [known[votes(t)] for t in batch["text"]]})
 
-    rows = drawn.mapInPandas(sample, "features binary, sound double").collect()
-    if not rows:
+    labels, parts = [], []
+    for row in drawn.mapInPandas(sample, "features binary, sound double").toLocalIterator():
+        labels.append(row["sound"])
+        parts.append(np.frombuffer(row["features"], np.float16))
+    if not parts:
         return np.zeros(WIDTH + 1)
-    return fit(np.stack([np.frombuffer(r["features"], np.float32) for r in rows]), np.array([r["sound"] for r in rows]))
+    rows = np.ones((len(parts), WIDTH + 1), np.float32)
+    for i, part in enumerate(parts):
+        rows[i, :-1] = part
+    return fit(rows, np.array(labels))
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, text_col: str = "text", sample_rows: int = 4000) -> DataFrame:
