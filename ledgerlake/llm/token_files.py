@@ -45,7 +45,7 @@ def document_lengths(
 
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     first = F.col("block").cast("long") * block_tokens
-    summary = blocks.select("file", "block", F.size("ends").alias("n"), (first + F.element_at("ends", -1) + 1).alias("next"))
+    summary = blocks.select("file", "block", F.size("ends").alias("n"), (first + F.try_element_at("ends", F.lit(-1)) + 1).alias("next"))
     summary = summary.select(
         "file",
         "block",
