@@ -13,9 +13,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlake.workspace import run_id
+from ledgerlake.workspace import read_or_empty, run_id
+
+_MARKER = StructType([StructField("version", StringType()), StructField("path", StringType())])
 
 
 class SchemaMismatchError(ValueError):
@@ -66,13 +68,10 @@ class VersionedTable:
         self.schema = schema
 
     def _markers(self):
-        return self.spark.read.schema("version string, path string").parquet(f"{self.root}/current/*")
+        return read_or_empty(self.spark, f"{self.root}/current/*", _MARKER)
 
     def current_path(self) -> str | None:
-        try:
-            row = self._markers().orderBy(F.desc("version")).select("path").first()
-        except Exception:
-            return None
+        row = self._markers().orderBy(F.desc("version")).select("path").first()
         return row["path"] if row else None
 
     def read(self) -> DataFrame:

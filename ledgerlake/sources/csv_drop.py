@@ -6,8 +6,8 @@ rows ``(file_name, line_no, line)``; line 1 of each file is its header, and a
 record may hold quoted commas, doubled quotes and line breaks. Column order
 can differ per file, so values bind to columns by header name.
 
-Each record is parsed with Spark's CSV parser (``from_csv``) into a fixed
-number of string slots; the header row of each file is parsed the same way
+Each record is parsed with Spark's CSV parser (``from_csv``) into as many
+string slots as the widest header needs; the header row of each file is parsed the same way
 and joined back to that file's records by ``file_name``. That join is an
 ordinary shuffle join, so a very large file is spread over tasks (adaptive
 execution splits the hot key) instead of being read by one.
@@ -83,9 +83,11 @@ def bind_by_header(csv_lines: DataFrame, file: str, schema: StructType, normaliz
     are null; with ``normalize`` missing-value tokens become null too.
     A column absent from a file's header is null for that file's rows.
     """
-    width = max(16, 2 * len(schema.fields))
     # Rows equal in (file_name, line_no) are copies of one delivered record.
     files = csv_lines.where(base_name(F.col("file_name")) == F.lit(file)).dropDuplicates(["file_name", "line_no"])
+    commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
+    # No header names more columns than it has commas, plus one; further fields of a record have no column.
+    width = (files.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
     headers = files.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hfile"),
         F.transform(parse_record(F.col("line"), width), lambda h: strip(h)).alias("_header"),

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake import schemas
 from ledgerlake.sources import csv_drop, insert_dump
 from ledgerlake.streaming.sources import read_batches, write_batch
 
 KIND_COUNTS = "kind_counts"
-FILE_LEDGER = "loaded_files"
+RECORD_LEDGER = "loaded_records"
+HEADERS = "headers"
+WAITING = "records_without_header"
 
 
 def start_dump_ingest(spark: SparkSession, dump_lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -47,23 +50,32 @@ def insert_dump_counts_schema(spark: SparkSession):
 
 
 def start_csv_drop_ingest(spark: SparkSession, csv_lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Load delivered CSV files as they land, each file once.
+    """Load the records of delivered CSV files as they land, each record once.
 
-    A file is the unit of delivery: its header and records arrive together.
-    Per micro-batch, files already in the ledger of loaded files are dropped
-    (so a file delivered again, or a replayed batch after a restart, is not
-    loaded twice); the rest are bound by header name, appended to their
-    operational table in load order, and recorded in the ledger.
+    A file may arrive in parts and in any order. Records wait until their file's header is
+    there; headers are kept for later parts. Per micro-batch, records in the ledger of loaded
+    ones are dropped (so a file delivered again, or a replayed batch after a restart, is not
+    loaded twice); the rest are bound by header name and appended to their operational table in load order.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, out_root, FILE_LEDGER, ledger_schema(spark), exclude_batch=batch_id).select("file_name")
-        fresh = batch.join(earlier, "file_name", "left_anti").persist()
+        def earlier(table: str, **which) -> DataFrame:
+            return read_batches(spark, out_root, table, schemas.CSV_LINES, **which).select("file_name", "line_no", "line")
+
+        loaded = read_batches(spark, out_root, RECORD_LEDGER, ledger_schema(spark), exclude_batch=batch_id)
+        arrived = batch.select("file_name", "line_no", "line").unionByName(earlier(WAITING, only_batch=batch_id - 1))
+        arrived = arrived.dropDuplicates(["file_name", "line_no"]).join(loaded, ["file_name", "line_no"], "left_anti").persist()
+        new_headers = arrived.where("line_no = 1")
+        headers = earlier(HEADERS, exclude_batch=batch_id).unionByName(new_headers).persist()
+        records = arrived.where("line_no > 1")
+        ready = records.join(headers.select("file_name"), "file_name", "left_semi")
         for file, table, schema in csv_drop.DELIVERY_FILES:
-            write_batch(csv_drop.read_delivered(fresh, file, schema), out_root, table, batch_id)
-        files = csv_drop.file_counts(fresh).withColumn("loaded_in_batch", F.lit(batch_id).cast("long"))
-        write_batch(files, out_root, FILE_LEDGER, batch_id)
-        fresh.unpersist()
+            write_batch(csv_drop.read_delivered(headers.unionByName(ready), file, schema), out_root, table, batch_id)
+        write_batch(records.join(headers.select("file_name"), "file_name", "left_anti"), out_root, WAITING, batch_id)
+        write_batch(new_headers, out_root, HEADERS, batch_id)
+        write_batch(ready.unionByName(new_headers).select("file_name", "line_no"), out_root, RECORD_LEDGER, batch_id)
+        arrived.unpersist()
+        headers.unpersist()
 
     writer = csv_lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,12 +83,10 @@ def start_csv_drop_ingest(spark: SparkSession, csv_lines: DataFrame, out_root: s
 
 
 def ledger_schema(spark: SparkSession):
-    return spark.createDataFrame([], "file_name string, row_count bigint, loaded_in_batch long").schema
+    return spark.createDataFrame([], "file_name string, line_no bigint").schema
 
 
 def csv_drop_status(spark: SparkSession, out_root: str) -> DataFrame:
     """Per folder and target table: ``loaded`` with its rows, or ``missing``, from the ledger."""
-    ledger = read_batches(spark, out_root, FILE_LEDGER, ledger_schema(spark))
-    return csv_drop.manifest_from_counts(ledger.select("file_name", "row_count")).select(
-        "folder", "table_name", "status", "row_count"
-    )
+    ledger = read_batches(spark, out_root, RECORD_LEDGER, ledger_schema(spark))
+    return csv_drop.manifest_from_counts(csv_drop.file_counts(ledger)).select("folder", "table_name", "status", "row_count")

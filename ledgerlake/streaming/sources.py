@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ledgerlake.workspace import read_or_empty
 
 
 def watch_path(path: str) -> str:
@@ -41,18 +43,18 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 
 def read_batches(
-    spark: SparkSession, root: str, table: str, schema: StructType, exclude_batch: int | None = None
+    spark: SparkSession, root: str, table: str, schema: StructType, exclude_batch: int | None = None, only_batch: int | None = None
 ) -> DataFrame:
     """All batches written by ``write_batch`` for ``table``, without the batch column.
 
     ``exclude_batch`` leaves out one batch's folder, so that a replayed batch
-    does not mistake its own earlier attempt for previous progress.
+    does not mistake its own earlier attempt for previous progress;
+    ``only_batch`` reads a single one.
     """
     path = f"{root.rstrip('/')}/{table}"
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    df = read_or_empty(spark, path, StructType([*schema.fields, StructField("batch_id", LongType())]))
     if exclude_batch is not None:
         df = df.where(F.col("batch_id") != exclude_batch)
+    if only_batch is not None:
+        df = df.where(F.col("batch_id") == only_batch)
     return df.select(*[f.name for f in schema.fields])

@@ -95,3 +95,24 @@ def test_export_then_load_gives_products_back(spark, sf001, scratch):
     text = spark.read.text(scratch).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("statement"))
     back = insert_dump.table_rows(insert_dump.classify(text), "product")
     assert back.exceptAll(products).count() == 0 and products.exceptAll(back).count() == 0
+
+
+def test_a_wide_csv_file_loads_in_full(spark):
+    # Made-up delivery file for the test, with the order columns last.
+    names = [f"extra_{i}" for i in range(30)] + [f.name for f in schemas.ORDERS.fields]
+    values = ["x"] * 30 + ["7", "8", "2021-02-03", "Shipped", '"a, b"', "c"]
+    lines = spark.createDataFrame([("d/orders.csv", 1, ",".join(names)), ("d/orders.csv", 2, ",".join(values))], schemas.CSV_LINES)
+    row = csv_drop.read_delivered(lines, "orders.csv", schemas.ORDERS).first()
+    assert tuple(row) == (7, 8, dt.date(2021, 2, 3), "Shipped", "a, b", "c")
+
+
+def test_long_values_and_repeated_column_names_in_dumps(spark):
+    # Made-up dump lines for the test.
+    text = "it''s " * 40_000
+    lines = [
+        (1, f"INSERT INTO `product` VALUES (1, 'Lamp', '{text}', 'Home', 'Acme', 20.00, 3);"),
+        (2, "INSERT INTO `order` (`order_id`, `order_id`) VALUES (1, 2);"),
+    ]
+    found = insert_dump.classify(spark.createDataFrame(lines, schemas.DUMP_LINES))
+    assert [r["kind"] for r in found.orderBy("line_no").collect()] == ["product", "rejected"]
+    assert insert_dump.table_rows(found, "product").first()["product_description"] == text.replace("''", "'")

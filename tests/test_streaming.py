@@ -1,7 +1,9 @@
 """Streams: lines arriving in several files, late lines, restarts and repeated files."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
@@ -98,6 +100,31 @@ def test_csv_drop_stream_loads_each_file_once(spark, scratch):
     assert status == batch
 
 
+def test_csv_records_wait_for_a_header_that_comes_later(spark, scratch):
+    # Made-up delivery file for the test: its parts come in three batches, the header in the second.
+    header = ("d/products.csv", 1, "product_id,product_name,product_description,product_category,product_brand,product_price,product_quantity")
+    records = [("d/products.csv", i, f"{i},Lamp,A lamp.,Home,Acme,20.00,3") for i in range(2, 8)]
+    landing = f"{scratch}/landing"
+    for name, part in (("a", records[:2]), ("b", [records[2], header]), ("c", records[1:])):
+        _arrive(spark, part, schemas.CSV_LINES, landing, name)
+        stream = read_stream(spark, landing, schemas.CSV_LINES)
+        deliveries.start_csv_drop_ingest(spark, stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    loaded = spark.read.parquet(f"{scratch}/out/product").drop("batch_id")
+    whole = csv_drop.read_delivered(spark.createDataFrame([header, *records], schemas.CSV_LINES), "products.csv", schemas.PRODUCT)
+    assert _bag(loaded) == _bag(whole) and loaded.count() == 6
+
+
+def test_an_unreadable_table_is_an_error_and_a_missing_one_is_empty(spark, scratch):
+    from ledgerlake.streaming.sources import read_batches
+
+    assert read_batches(spark, scratch, "nothing", schemas.DATE_DIM).count() == 0
+    os.makedirs(f"{scratch}/broken/batch_id=0")
+    with open(f"{scratch}/broken/batch_id=0/part-0.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_batches(spark, scratch, "broken", schemas.DATE_DIM).count()
+
+
 def test_replayed_batch_keeps_its_calendar_dates(spark, scratch):
     """A batch run twice (as after a failure) writes the same fact rows and added dates."""
     from ledgerlake.streaming.sources import read_batches
