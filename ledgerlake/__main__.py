@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m ledgerlake JOB SOURCE_DIR [--output PATH] [--show N]
+    python -m ledgerlake JOB SOURCE_DIR [--output PATH] [--show N] [--input-gb N]
         [--product NAME] [--customer NAME] [--category C] [--brand B] [--start DATE] [--end DATE]
 
 ``JOB`` is a function of ``ledgerlake.jobs`` (``python -m ledgerlake --list``
@@ -17,7 +17,7 @@ import argparse
 import inspect
 import sys
 
-from ledgerlake import jobs
+from ledgerlake import config, jobs
 
 
 def available_jobs() -> dict:
@@ -35,6 +35,7 @@ def main(argv=None) -> int:
     parser.add_argument("--output", help="write the result as Parquet here (overwrite)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--input-gb", type=float, help="size of the source tables; sets partition sizes and joins for it")
     for flag in ("product", "customer", "category", "brand", "start", "end"):
         parser.add_argument(f"--{flag}", help=f"report filter: {flag}")
     args = parser.parse_args(argv)
@@ -61,6 +62,8 @@ def main(argv=None) -> int:
             brand=values["brand"], start=values["start"], end=values["end"],
         )
     spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
+    if args.input_gb:
+        config.apply(spark, config.cluster_settings(int(args.input_gb * 1024**3)))
     result = fn(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -217,8 +217,7 @@ def lines_by_category(spark: SparkSession, source_dir: str, sales_filter: report
 
 def share_of_lines(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
     """Each brand's and category's share of the sales lines."""
-    lines = selected_lines(spark, source_dir, sales_filter)
-    return report.share_of_lines(report.lines_by(lines, "product_brand"), report.lines_by(lines, "product_category"))
+    return report.share_of_lines(selected_lines(spark, source_dir, sales_filter))
 
 
 def distinct_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(29,4)"
@@ -20,35 +20,20 @@ def monthly_totals(
     month of its first line to the month of its last line; months in between
     without lines get 0. No lines gives no rows.
 
-    The lines are aggregated to one row per series and month first, so the
-    spine and its join only ever see that small aggregate. Months are stepped
-    from the first of the month and labelled afterwards, so a series starting
-    on 28 February still reaches 31 March.
+    The lines are aggregated to one row per series and month in one pass. Each
+    of these rows then also gives the empty months up to the next one of its
+    series, so the window and the filling only ever see that small aggregate.
     """
     keys = tuple(keys)
     monthly = (
         lines.where(F.col(date_col).isNotNull())
-        .groupBy(*keys, F.last_day(F.col(date_col)).alias("month_end"))
+        .groupBy(*keys, F.trunc(F.col(date_col), "month").alias("month_start"))
         .agg(F.sum(amount_col).cast(TOTAL).alias("total_amount"))
     )
-    bounds = monthly.groupBy(*keys).agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
-    spine = bounds.select(
-        *keys,
-        F.explode(
-            F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start"),
-    ).select(*keys, F.last_day("month_start").alias("month_end"))
-    # The spine derives from the aggregate, so rename the aggregate's columns
-    # to keep the self-join unambiguous.
-    right = monthly.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col("month_end").alias("_month_end"),
-        F.col("total_amount").alias("_total"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col("month_end") == F.col("_month_end")]
-    joined = spine.join(right, cond, "left")
-    return joined.select(
-        *keys,
-        "month_end",
-        F.coalesce(F.col("_total"), F.lit(0).cast(TOTAL)).alias("total_amount"),
+    following = F.lead("month_start").over(Window.partitionBy(*keys).orderBy("month_start"))
+    last = F.coalesce(F.add_months(following, -1), F.col("month_start"))
+    filled = monthly.withColumn("last", last).select(
+        *keys, "total_amount", F.posexplode(F.sequence("month_start", "last", F.expr("INTERVAL 1 MONTH"))).alias("n", "month")
     )
+    total = F.when(F.col("n") == 0, F.col("total_amount")).otherwise(F.lit(0).cast(TOTAL))
+    return filled.select(*keys, F.last_day("month").alias("month_end"), F.coalesce(total, F.lit(0).cast(TOTAL)).alias("total_amount"))

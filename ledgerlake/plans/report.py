@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strip
@@ -230,19 +230,17 @@ def lines_by(lines: DataFrame, column: str) -> DataFrame:
     )
 
 
-def share_of_lines(brand_counts: DataFrame, category_counts: DataFrame) -> DataFrame:
-    """Each brand's and each category's share of the lines of its own dimension."""
-    counts = brand_counts.select(
-        F.lit("brand").alias("dimension"), F.col("product_brand").alias("label"), "line_count"
-    ).unionByName(
-        category_counts.select(
-            F.lit("category").alias("dimension"), F.col("product_category").alias("label"), "line_count"
-        )
-    )
-    totals = counts.groupBy("dimension").agg(F.sum("line_count").alias("dimension_total"))
-    return counts.join(totals, "dimension").select(
-        "dimension", "label", "line_count", (F.col("line_count") / F.col("dimension_total")).cast("double").alias("share")
-    )
+def share_of_lines(lines: DataFrame) -> DataFrame:
+    """Each brand's and each category's share of the lines of its own dimension.
+
+    The lines are counted once by brand and category; both dimensions add up these counts.
+    """
+    pairs = lines.groupBy("product_brand", "product_category").agg(F.count(F.lit(1)).alias("n"))
+    labels = [F.struct(F.lit(d).alias("dimension"), F.col(f"product_{d}").alias("label")) for d in ("brand", "category")]
+    counts = pairs.select("n", F.inline(F.array(*labels))).where("label IS NOT NULL")
+    counts = counts.groupBy("dimension", "label").agg(F.sum("n").alias("line_count"))
+    total = F.sum("line_count").over(Window.partitionBy("dimension"))
+    return counts.select("dimension", "label", "line_count", (F.col("line_count") / total).cast("double").alias("share"))
 
 
 def distinct_sales(lines: DataFrame) -> DataFrame:

@@ -184,8 +184,8 @@ def refresh_warehouse(
     base = cal.date_dim(spark, calendar_start, calendar_end)
     _write_all(
         [
-            # One row per day: a single output file is enough.
-            (cal.backfill_dates(base, order, "order_date", derive=derive).coalesce(1), paths["date_dim"], ["date"]),
+            # One row per day: a single output file is enough, once many tasks have found the distinct days.
+            (cal.backfill_dates(base, order, "order_date", derive=derive).repartition(1), paths["date_dim"], ["date"]),
             # Date-clustered files: a date filter skips most of them by their
             # min/max statistics. The order id splits a hot date across tasks.
             (sales_fact(order, product, customer), paths["sales_fact"], ["date"], ["date", "order_id"]),

@@ -72,9 +72,7 @@ def test_mix_and_shares(wh):
     assert brands == [("Acme", 3), ("Bolt", 2)]
     cats = [tuple(r) for r in report.lines_by(lines(wh), "product_category").collect()]
     assert cats == [("Home", 3), ("Office", 2)]
-    shares = report.share_of_lines(
-        report.lines_by(lines(wh), "product_brand"), report.lines_by(lines(wh), "product_category")
-    ).collect()
+    shares = report.share_of_lines(lines(wh)).collect()
     for dim in ("brand", "category"):
         assert sum(r["share"] for r in shares if r["dimension"] == dim) == pytest.approx(1.0)
 

@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerlake.operators.audits import late_orders
 from ledgerlake.operators.running import max_before
 
@@ -15,7 +18,7 @@ def test_max_before_matches_brute_force(spark):
     rows = [(i, None if rng.random() < 0.1 else dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(900))) for i in ids]
     rows.append((None, dt.date(2030, 1, 1)))
     df = spark.createDataFrame(rows, "order_id long, order_date date")
-    got = {r["order_id"]: r["hw"] for r in max_before(df, "order_id", "order_date", "hw", blocks=16).collect()}
+    got = {r["order_id"]: r["hw"] for r in max_before(df, "order_id", "order_date", "hw", block_rows=40).collect()}
     assert got[None] is None
     for oid, _ in rows:
         if oid is None:
@@ -24,6 +27,28 @@ def test_max_before_matches_brute_force(spark):
         assert got[oid] == (max(earlier) if earlier else None)
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_late_orders_do_not_depend_on_exchange_reuse(spark, reuse):
+    n = 120_000
+    days = [(i * 7919) % 400 if i % 50 == 0 else i // 400 for i in range(n)]
+    high, expected = -1, 0
+    for day in days:
+        expected += high - day > 7
+        high = max(high, day)
+    orders = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.expr("date_add(DATE'2020-01-01', CAST(IF(id % 50 = 0, id * 7919 % 400, id DIV 400) AS INT))").alias("order_date"),
+    )
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        marked = max_before(orders, "order_id", "order_date", "high_water", block_rows=9_000)
+        assert marked.where("datediff(high_water, order_date) > 7").count() == expected
+        assert late_orders(orders, 7).count() == expected
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def test_late_orders_threshold(spark):
     rows = [(1, dt.date(2021, 1, 10)), (2, dt.date(2021, 1, 3)), (3, dt.date(2021, 1, 2)), (4, None), (5, dt.date(2021, 1, 20))]
     df = spark.createDataFrame(rows, "order_id long, order_date date")

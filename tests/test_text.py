@@ -1,7 +1,6 @@
 """Column helpers agree with Python's own string rules."""
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
 
 from ledgerlake.functions.text import MISSING_TOKENS, normalize_missing, strip, title_case
 
@@ -35,11 +34,10 @@ def test_strip_and_title_match_python(spark):
     assert got == [(v.strip(), v.title()) for v in CASES]
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("aBcDéÉ'- \t 1z")), max_size=12), min_size=50, max_size=80))
-def test_strip_and_title_match_python_on_generated_names(spark, values):
-    got = _apply(spark, values)
-    assert got == [(v.strip(), v.title()) for v in values]
+def test_strip_and_title_match_python_on_generated_names(spark):
+    draw = random.Random(13)
+    values = ["".join(draw.choices("aBcDéÉ'- \t\u00a0\u30001z", k=draw.randrange(13))) for _ in range(4000)]
+    assert _apply(spark, values) == [(v.strip(), v.title()) for v in values]
 
 
 def test_normalize_missing_is_exact_and_case_sensitive(spark):
