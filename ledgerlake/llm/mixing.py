@@ -178,7 +178,8 @@ def _taken_blocks(mix: Mix) -> DataFrame:
         F.least((F.col("local") + 1) * n - F.col("start"), F.col("size")).alias("b"),
     )
     turns = mix.slots.groupBy("nth", "block").agg(F.count(F.lit(1)).alias("turns"))
-    return inside.join(turns, ["nth", "block"])
+    # Both sides grow with the corpus: neither may be sent to every task, however small it looks packed.
+    return inside.join(turns.hint("merge"), ["nth", "block"])
 
 
 def words_taken(spark: SparkSession, docs: DataFrame, **recipe) -> DataFrame:
