@@ -14,6 +14,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.text import normalize_missing
@@ -152,9 +153,54 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_key_violations(w.sales_fact, w.base_calendar, w.customer_dim, w.product_dim)
 
 
-def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily full refresh: build, check and publish the five warehouse tables; row counts."""
-    return refresh_warehouse(spark, read_sources(spark, source_dir), fresh_dir(spark, "warehouse"))
+def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Daily full refresh: build, check and publish the five warehouse tables; row counts.
+
+    With ``root``, the new version replaces the one published there; else it goes to a fresh folder.
+    """
+    return refresh_warehouse(spark, read_sources(spark, source_dir), root or fresh_dir(spark, "warehouse"))
+
+
+def published_warehouse_report(
+    spark: SparkSession,
+    source_dir: str,
+    sales_filter: report.SalesFilter | None = None,
+    calendar_start: str = "2020-01-01",
+    calendar_end: str = "2023-12-31",
+    root: str | None = None,
+) -> DataFrame:
+    """Publish the warehouse for a calendar of choice, then build the whole report from the stored tables."""
+    root = root or fresh_dir(spark, "warehouse")
+    refresh_warehouse(spark, read_sources(spark, source_dir), root, calendar_start, calendar_end)
+    return stored_report(spark, root, sales_filter)
+
+
+def stored_report(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
+    """The whole report from the newest warehouse published under a folder, without touching its sources."""
+    return report.sales_report(published_lines(spark, source_dir, sales_filter)).as_long().withColumn(
+        "dataset", F.regexp_replace("dataset", "_mix$", "")
+    )
+
+
+def warehouse_from_csv(
+    spark: SparkSession,
+    source_dir: str,
+    calendar_start: str = "2020-01-01",
+    calendar_end: str = "2023-12-31",
+    root: str | None = None,
+) -> DataFrame:
+    """From delivered CSV folders to revenue per quarter and category: load, build the warehouse, report.
+
+    The files are loaded into the operational tables, which then feed the warehouse as the shop's
+    own tables do. A customer or product delivered twice stops the run before anything is published.
+    """
+    loaded = fresh_dir(spark, "operational")
+    csv_drop.ingest_csv_drop(read_table(spark, source_dir, "csv_lines"), loaded)
+    tables = {table: spark.read.schema(schema).parquet(f"{loaded}/{table}") for _, table, schema in csv_drop.DELIVERY_FILES}
+    sources = Sources(tables["customer"], tables["product"], tables["orders"], tables["order_items"])
+    root = root or fresh_dir(spark, "warehouse")
+    refresh_warehouse(spark, sources, root, calendar_start, calendar_end)
+    return report.sales_by_category_quarter(published_lines(spark, root))
 
 
 # --- report -----------------------------------------------------------------

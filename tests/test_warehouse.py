@@ -52,3 +52,24 @@ def test_reports_over_the_published_warehouse_match_the_sources(spark, sf0001, s
     built = jobs.selected_lines(spark, sf0001, flt)
     assert as_bag(stored.collect()) == as_bag(built.collect())
     assert as_bag(report.monthly_sales(stored).collect()) == as_bag(report.monthly_sales(built).collect())
+
+
+def test_csv_deliveries_reach_the_category_report(spark, scratch):
+    from ledgerlake import jobs, schemas
+
+    # Made-up delivery files for the test, sold in 2023.
+    files = {
+        "customers.csv": ["customer_id,first_name,last_name,email,phone_number,address,city,state,zip_code", "5,Ida,Moor,i@example.com,1,1 Way,Ton,ME,00123"],
+        "products.csv": ["product_id,product_name,product_description,product_category,product_brand,product_price,product_quantity", "1,Lamp,A lamp.,Home,Acme,20.00,3"],
+        "orders.csv": ["order_id,customer_id,order_date,order_status,shipping_address,billing_address", "7,5,05/20/2023,Shipped,a,b"],
+        "order-items.csv": ["order_item_id,order_id,product_id,product_name,product_price,quantity", "1,7,1,Lamp,19.50,2"],
+    }
+    lines = [(f"d/{name}", i + 1, text) for name, texts in files.items() for i, text in enumerate(texts)]
+    spark.createDataFrame(lines, schemas.CSV_LINES).write.parquet(f"{scratch}/csv_lines.parquet")
+    root = f"{scratch}/warehouse"
+    for _ in range(2):  # the second run replaces the first
+        rows = jobs.warehouse_from_csv(spark, scratch, root=root).collect()
+        assert [(r["quarter"], r["product_category"], float(r["total_amount"])) for r in rows] == [(2, "Home", 39.0)]
+    stored = jobs.stored_report(spark, root).where("dataset = 'brand'").first()
+    assert (stored["label"], stored["line_count"]) == ("Acme", 1)
+    assert jobs.warehouse_from_csv(spark, scratch, calendar_end="2022-12-31").count() == 0
