@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlake.workspace import read_or_empty, run_id
+from ledgerlake.workspace import materialize, read_or_empty, run_id
 
 _MARKER = StructType([StructField("version", StringType()), StructField("path", StringType())])
 
@@ -134,7 +134,8 @@ def merge_by_key(
     """Upsert ``incoming`` into the bucketed table at ``path`` by ``key``.
 
     A key present in ``incoming`` takes the incoming row; every other current
-    row stays. Only the buckets that hold an incoming key are rewritten
+    row stays. Incoming rows equal to their current one are left out first, so
+    a rerun writes nothing. Only the buckets that hold a changed key are rewritten
     (dynamic partition overwrite); the rest of the table is not touched. The
     merged buckets are first written to ``staging_path``, because Spark does
     not overwrite a table that the same job reads. A rerun with the same
@@ -142,13 +143,14 @@ def merge_by_key(
     """
     current = spark.read.parquet(path)
     cols = [c for c in current.columns if c != BUCKET]
-    inc = incoming.select(*cols).withColumn(BUCKET, key_bucket(key, buckets))
+    changed = materialize(incoming.select(*cols).subtract(current.select(*cols)), spark, "changed_rows")
+    inc = changed.withColumn(BUCKET, key_bucket(key, buckets))
     touched = F.broadcast(inc.select(BUCKET).distinct())  # at most ``buckets`` rows
     kept = current.join(touched, BUCKET, "left_semi").join(inc.select(key), key, "left_anti")
     merged = kept.select(*cols, BUCKET).unionByName(inc.select(*cols, BUCKET))
     merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging_path)
     (
-        spark.read.parquet(staging_path)
+        spark.read.schema(merged.schema).parquet(staging_path)
         .select(*cols, BUCKET)
         .repartition(BUCKET)
         .write.mode("overwrite")

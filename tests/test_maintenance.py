@@ -95,3 +95,24 @@ def test_refresh_partitions_empties_window_dates_without_new_rows(spark, scratch
     fresh = spark.createDataFrame([(dt.date(2022, 1, 1), 2, 20), (dt.date(2022, 6, 1), 3, 30), (dt.date(2021, 12, 31), 1, 99)], old.schema)
     out = maintenance.refresh_partitions(spark, fresh, path, "date", dt.date(2022, 1, 1), dt.date(2022, 12, 31))
     assert sorted(map(tuple, out.collect())) == [(dt.date(2021, 12, 31), 1, 0), (dt.date(2022, 1, 1), 2, 20), (dt.date(2022, 6, 1), 3, 30)]
+
+
+def test_a_merge_rewrites_only_buckets_with_changes(spark, scratch):
+    import os
+
+    from ledgerlake.plans.maintenance import merge_by_key, read_bucketed, write_bucketed
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    path = f"{scratch}/customers"
+    table = spark.createDataFrame([(i, f"name {i}" if i % 9 else None) for i in range(200)], "id long, name string")
+    write_bucketed(table, path, "id", buckets=8)
+    before = files()
+    merge_by_key(spark, table, path, "id", f"{scratch}/staging1", buckets=8)
+    assert files() == before
+    merge_by_key(spark, spark.createDataFrame([(3, "new"), (4, "name 4")], "id long, name string"), path, "id", f"{scratch}/staging2", buckets=8)
+    after = files()
+    assert len({os.path.dirname(f) for f in after ^ before}) == 1
+    rows = {r["id"]: r["name"] for r in read_bucketed(spark, path).collect()}
+    assert len(rows) == 200 and rows[3] == "new" and rows[4] == "name 4"
