@@ -57,11 +57,11 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 4000) -> TextModel:
-    """A text model from about ``sample_rows`` labelled texts, drawn by a hash of their content."""
+    """A text model from at most about ``sample_rows`` labelled texts, drawn by a hash of their content, copies once."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     share = min(1.0, sample_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -57,7 +57,7 @@ def _padded(table: np.ndarray, width: int) -> np.ndarray:
 
 
 def best_in_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the places and scores of the ``k`` best vectors, more where scores tie; ``own`` ids don't count.
+    """For each query the places and scores of the ``k`` best vectors, ties to smaller ids; ``own`` ids don't count.
 
     Components are whole numbers. Where sums could leave the range in which doubles are exact, 64-bit integers take over.
     """
@@ -94,6 +94,8 @@ def best_in_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids
         if len(places) > k:
             good = scores >= np.partition(scores, -k)[-k]
             places, scores = places[good], scores[good]
+            first_k = np.lexsort((ids[places], -scores))[:k]  # one vector may fill a third of the block
+            places, scores = places[first_k], scores[first_k]
         found.append((places, scores))
     return found
 

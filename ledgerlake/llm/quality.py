@@ -148,8 +148,9 @@ def fit(rows: np.ndarray, sound: np.ndarray, rounds: int = 200, rate: float = 4.
 def train(spark: SparkSession, texts: DataFrame, sample_rows: int = 4000, seed: int = 7) -> np.ndarray | None:
     """A scorer for ``texts`` (``text``, binary); None when there are none.
 
-    Votes are counted over all texts. The scorer itself is fitted on about ``sample_rows``
-    texts, drawn by a hash of their content so that reruns agree.
+    Votes are counted over all texts. The scorer itself is fitted on at most about ``sample_rows``
+    texts, drawn by a hash of their content so that reruns agree. Copies of a text are drawn once: however
+    many rows share one, the sample stays small.
     """
     vote = F.pandas_udf(lambda s: pd.Series([votes(t) for t in s], dtype="int32"), "int")
     counted = texts.select(vote("text").alias("pattern")).groupBy("pattern").count().collect()
@@ -160,6 +161,7 @@ def train(spark: SparkSession, texts: DataFrame, sample_rows: int = 4000, seed:
     known = dict(zip(patterns.tolist(), sound.tolist()))
     share = min(1.0, sample_rows / counts.sum())
     drawn = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    drawn = drawn.select("text").distinct()
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

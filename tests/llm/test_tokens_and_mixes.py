@@ -79,6 +79,26 @@ def test_top_matches_equal_a_full_comparison(spark):
     assert maxscore.top_matches(spark, frame.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_a_block_of_equal_vectors_gives_no_more_than_asked():
+    same = np.ones((900, 4))
+    ids = np.arange(900)[::-1].copy()
+    ((places, scores),) = maxscore.best_in_block(same[:1], np.array([0]), same, ids, 5)
+    assert ids[places].tolist() == [1, 2, 3, 4, 5] and scores.tolist() == [4] * 5
+
+
+def test_copies_of_a_text_are_learnt_from_once(spark):
+    texts = [f"The {n} birds of the valley sing in the morning, and it is a joy." for n in range(40)] + ["BUY NOW $$$ " * 30]
+    once = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    many = once.unionAll(spark.createDataFrame([(texts[0].encode(),)] * 60, "text binary"))
+    fitted = []
+    fit = quality.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "fit", lambda rows, sound: fitted.append(len(rows)) or fit(rows, sound))
+        quality.train(spark, once)
+        quality.train(spark, many)
+    assert fitted == [len(texts)] * 2
+
+
 def test_quality_agrees_with_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.quality_scores(spark, docs).join(labels.withColumnRenamed("quality", "sound"), "doc_id")
