@@ -32,9 +32,10 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerlake", description="Run a ledgerlake job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")
-    parser.add_argument("--output", help="write the result as Parquet here (overwrite)")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--root", help="folder whose tables the job replaces or continues (default: a fresh one)")
     parser.add_argument("--input-gb", type=float, help="size of the source tables; sets partition sizes and joins for it")
     for flag in ("product", "customer", "category", "brand", "start", "end"):
         parser.add_argument(f"--{flag}", help=f"report filter: {flag}")
@@ -61,12 +62,16 @@ def main(argv=None) -> int:
             product_name=values["product"], full_name=values["customer"], category=values["category"],
             brand=values["brand"], start=values["start"], end=values["end"],
         )
+    if args.root:
+        if "root" not in inspect.signature(fn).parameters:
+            parser.error(f"job {args.job!r} keeps no tables")
+        kwargs["root"] = args.root
     spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
     if args.input_gb:
         config.apply(spark, config.cluster_settings(int(args.input_gb * 1024**3)))
     result = fn(spark, args.source_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -1,8 +1,9 @@
 """Ready-to-run jobs: each takes a session and the folder holding the source tables.
 
 Every job reads the whole source tables under ``source_dir`` and returns a
-DataFrame; jobs that must leave tables behind write them under a fresh folder
-in the shared ``spark.checkpoint.dir`` and return what they wrote, read back.
+DataFrame; jobs that must leave tables behind return what they wrote, read back.
+They write under a fresh folder in the shared ``spark.checkpoint.dir`` or, where they
+take one, under ``root``, whose earlier tables they replace or continue.
 The calendar defaults to 2021-01-01 .. 2022-12-31. Report jobs take an
 optional ``report.SalesFilter`` (product, customer, category, brand, dates)
 and are unfiltered without one.
@@ -126,7 +127,7 @@ def derived_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse(spark, source_dir, derive=True).date_dim
 
 
-def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_fact(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The sales fact, replaced in full as a new table version once its keys check out.
 
     The order-line dimension is written once and read back, because both the
@@ -138,7 +139,7 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     order = materialize(w.order_dim, spark, "order_dim")
     calendar = cal.backfill_dates(w.base_calendar, order, "order_date")
-    table = VersionedTable(spark, fresh_dir(spark, "sales_fact"), schemas.SALES_FACT)
+    table = VersionedTable(spark, root or fresh_dir(spark, "sales_fact"), schemas.SALES_FACT)
     return table.replace(
         build_fact(order, w.product_dim, w.customer_dim),
         sort_within=["date"],
@@ -291,11 +292,15 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.approx_monthly_buyers(warehouse(spark, source_dir).sales_fact)
 
 
-def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The reusable rollup, stored as Parquet in the shared folder and read back."""
-    path = fresh_dir(spark, "sales_rollup")
-    report.sales_rollup(selected_lines(spark, source_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+def sales_rollup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The reusable rollup, stored for later reports (``rollup_report``) and read back."""
+    table = VersionedTable(spark, root or fresh_dir(spark, "sales_rollup"), schemas.SALES_ROLLUP)
+    return table.replace(report.sales_rollup(selected_lines(spark, source_dir)))
+
+
+def rollup_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole report from the newest rollup that ``sales_rollup`` stored under a folder."""
+    return report.report_from_rollup(VersionedTable(spark, source_dir, schemas.SALES_ROLLUP).read()).as_long()
 
 
 def sales_report(spark: SparkSession, source_dir: str, sales_filter: report.SalesFilter | None = None) -> DataFrame:
@@ -329,7 +334,7 @@ def out_of_calendar_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact total against the monthly, daily and category-quarter totals."""
     w = warehouse(spark, source_dir)
-    return audits.reconcile(spark, w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar)
+    return report.reconcile(spark, w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar)
 
 
 # --- audits -----------------------------------------------------------------
@@ -376,11 +381,13 @@ def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_drop.read_delivered(read_table(spark, source_dir, "csv_lines"), "orders.csv", schemas.ORDERS)
 
 
-def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension written as header CSV and read back."""
-    path = fresh_dir(spark, "csv_sink")
+def csv_sink(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The customer dimension written as header CSV, in place of earlier output, and read back."""
+    table = VersionedTable(spark, root or fresh_dir(spark, "csv_sink"), schemas.CUSTOMER_DIM)
+    path = table.new_path()
     csv_drop.write_csv(customer_dim(spark, source_dir), path)
-    return csv_drop.read_csv(spark, path, schemas.CUSTOMER_DIM)
+    table.publish(path)
+    return csv_drop.read_csv(spark, table.current_path(), schemas.CUSTOMER_DIM)
 
 
 def ingest_csv_drop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,11 +413,11 @@ def export_insert_dump(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "statement")
 
 
-def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_sources(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Whole-table typed staging copies of the four operational tables."""
     s = read_sources(spark, source_dir)
     tables = {"customer": s.customer, "product": s.product, "orders": s.orders, "order_items": s.order_items}
-    return staging.extract_to_staging(spark, tables, fresh_dir(spark, "staging"))
+    return staging.extract_to_staging(spark, tables, root or fresh_dir(spark, "staging"))
 
 
 # --- synthetic sources ------------------------------------------------------
@@ -471,7 +478,8 @@ def generate_source_dump(spark: SparkSession, source_dir: str, seed: int = 0) ->
 #
 # Each job runs its stream over everything that has arrived (available-now
 # trigger), waits for it, and returns the result tables read back. Output and
-# progress live under a fresh folder in the shared checkpoint directory.
+# progress live under ``root``, by default a fresh folder in the shared checkpoint
+# directory; a later run on the same root goes on where the last one stopped.
 
 
 def _source_path(source_dir: str, name: str) -> str:
@@ -482,11 +490,11 @@ def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_stream(spark, _source_path(source_dir, name), schemas.SOURCE_SCHEMAS[name])
 
 
-def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fact_append(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Append fact rows as order lines stream in; the fact afterwards."""
-    root = fresh_dir(spark, "stream_fact_append")
+    root = root or fresh_dir(spark, "stream_fact_append")
     s = read_sources(spark, source_dir)
-    cal.date_dim(spark).write.parquet(f"{root}/calendar")
+    cal.date_dim(spark).write.mode("ignore").parquet(f"{root}/calendar")
     query = sales_stream.start_fact_append(
         spark,
         _stream(spark, source_dir, "order_items"),
@@ -501,9 +509,9 @@ def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_stream.read_fact(spark, f"{root}/out")
 
 
-def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Running revenue per day over streamed order lines."""
-    root = fresh_dir(spark, "stream_daily_sales")
+    root = root or fresh_dir(spark, "stream_daily_sales")
     s = read_sources(spark, source_dir)
     query = sales_stream.start_daily_sales(
         spark,
@@ -515,20 +523,20 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/daily")
+    return sales_stream.read_daily_sales(spark, f"{root}/daily")
 
 
-def stream_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dump_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load streamed dump lines into the typed tables; counts per kind."""
-    root = fresh_dir(spark, "stream_dump_ingest")
+    root = root or fresh_dir(spark, "stream_dump_ingest")
     query = deliveries.start_dump_ingest(spark, _stream(spark, source_dir, "dump_lines"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return deliveries.dump_counts(spark, f"{root}/out")
 
 
-def stream_csv_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_csv_drop_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load streamed CSV drop files, each once; status per folder and table."""
-    root = fresh_dir(spark, "stream_csv_drop_ingest")
+    root = root or fresh_dir(spark, "stream_csv_drop_ingest")
     query = deliveries.start_csv_drop_ingest(spark, _stream(spark, source_dir, "csv_lines"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return deliveries.csv_drop_status(spark, f"{root}/out")

@@ -90,8 +90,7 @@ class VersionedTable:
         the written rows before the version is published; an exception from it
         leaves the previous version current.
         """
-        version = run_id()
-        path = f"{self.root}/versions/{version}"
+        path = self.new_path()
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if cluster_by:
             out = out.repartitionByRange(*cluster_by)
@@ -100,11 +99,19 @@ class VersionedTable:
         out.write.mode("errorifexists").parquet(path)
         if validate is not None:
             validate(self.spark.read.schema(self.schema).parquet(path))
-        self.spark.createDataFrame([(version, path)], "version string, path string").coalesce(1).write.parquet(
-            f"{self.root}/current/{version}"
-        )
+        self.publish(path)
         return self.read()
 
+    def new_path(self) -> str:
+        """A folder for the files of the next version."""
+        return f"{self.root}/versions/{run_id()}"
+
+    def publish(self, path: str) -> None:
+        """Make the files under ``path``, a written ``new_path``, the current version."""
+        version = path.rsplit("/", 1)[-1]
+        marker = self.spark.createDataFrame([(version, path)], "version string, path string")
+        marker.coalesce(1).write.parquet(f"{self.root}/current/{version}")
+
 
 BUCKET = "_bucket"
 

@@ -354,7 +354,11 @@ def sales_report(lines: DataFrame) -> SalesReport:
     is then an aggregate of that small table. The rollup's size is bounded by days x
     categories x brands, never by the number of lines.
     """
-    rollup = materialize(sales_rollup(lines), lines.sparkSession, "report_rollup")
+    return report_from_rollup(materialize(sales_rollup(lines), lines.sparkSession, "report_rollup"))
+
+
+def report_from_rollup(rollup: DataFrame) -> SalesReport:
+    """All report datasets from a stored ``sales_rollup``, without reading any line."""
     monthly = monthly_totals(rollup).orderBy("month_end")
     daily = rollup.groupBy("date").agg(
         F.sum("total_amount").cast(TOTAL).alias("total_amount"), F.sum("line_count").alias("line_count")
@@ -377,6 +381,37 @@ def sales_report(lines: DataFrame) -> SalesReport:
     return SalesReport(monthly, daily, cq, category_series(cq), mix("product_brand"), mix("product_category"))
 
 
+def reconcile(spark: SparkSession, fact: DataFrame, product_dim: DataFrame, customer_dim: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row: the fact's rows and revenue beside the totals of the report's monthly, daily and category-quarter datasets.
+
+    The fact is reduced once to rows and revenue per (date, customer, product) and written. One side
+    adds up that table; the other puts it through the report's own joins and datasets, so a
+    mistake in any of them shows as a difference.
+    """
+    by_key = fact.groupBy("date", "customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("total_amount").alias("total_amount")
+    )
+    by_key = materialize(by_key, spark, "fact_by_key")
+    datasets = sales_report(sales_detail(by_key, product_dim, customer_dim, calendar))
+    outside = by_key.join(F.broadcast(calendar.select("date")), "date", "left_anti")
+    totals = {
+        "fact_rows": by_key.select(F.col("fact_rows").alias("total_amount")),
+        "fact_total": by_key,
+        "monthly_total": datasets.monthly,
+        "daily_total": datasets.daily,
+        "category_quarter_total": datasets.category_quarter,
+        "unquartered_total": outside,
+    }
+    sums = [
+        df.agg(F.sum("total_amount").cast("decimal(38,4)").alias("total")).select(F.lit(name).alias("name"), "total")
+        for name, df in totals.items()
+    ]
+    total = {name: F.coalesce(F.max(F.when(F.col("name") == name, F.col("total"))), F.lit(0)) for name in totals}
+    return reduce(DataFrame.unionByName, sums).agg(
+        *[c.cast("bigint" if name == "fact_rows" else TOTAL).alias(name) for name, c in total.items()]
+    )
+
+
 def canonical_status(c: Column | str) -> Column:
     """An order status in one form: stripped and capitalised (``' PENDING'`` gives ``Pending``)."""
     return F.initcap(F.lower(strip(c)))

@@ -73,6 +73,11 @@ SALES_FACT = _ddl(
     "date DATE, order_id BIGINT, product_id BIGINT, customer_id BIGINT, total_amount DECIMAL(19,4)"
 )
 
+SALES_ROLLUP = _ddl(
+    "date DATE, quarter INT, product_category STRING, product_brand STRING, line_count BIGINT, total_amount DECIMAL(29,4)"
+)
+DAILY_SALES = _ddl("date DATE, total_amount DECIMAL(29,4), line_count BIGINT")
+
 SOURCE_SCHEMAS = {
     "customer": CUSTOMER,
     "product": PRODUCT,

@@ -176,13 +176,13 @@ def ingest_csv_drop(csv_lines: DataFrame, target_root: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV files, overwriting earlier output at ``path``.
+    """Write ``df`` as header CSV files to ``path``, which must not exist yet.
 
     Quotes are doubled, fields with separators or line breaks are quoted, and
     leading or trailing spaces are kept (Spark trims them on write by default).
     """
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

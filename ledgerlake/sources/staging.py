@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.plans.maintenance import VersionedTable
 
 
 def extract_to_staging(spark: SparkSession, tables: dict[str, DataFrame], staging_root: str) -> DataFrame:
     """Copy each table whole to ``staging_root/<name>``, replacing the previous copy.
 
-    Every row and column is kept with the source types. Returns
+    Every row and column is kept with the source types. Each copy is a new version of a
+    ``VersionedTable``, so the previous one stays readable until the new one is whole. Returns
     ``(table_name, row_count)`` counted on the written copies.
     """
     root = staging_root.rstrip("/")
-    for name, df in tables.items():
-        schema = schemas.SOURCE_SCHEMAS.get(name)
-        out = schemas.conform(df, schema) if schema is not None else df
-        out.write.mode("overwrite").parquet(f"{root}/{name}")
+    copies = {
+        name: VersionedTable(spark, f"{root}/{name}", schemas.SOURCE_SCHEMAS.get(name, df.schema)).replace(df)
+        for name, df in tables.items()
+    }
     counts = [
-        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        copy.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
-        for name in tables
+        for name, copy in copies.items()
     ]
     return reduce(DataFrame.unionByName, counts)

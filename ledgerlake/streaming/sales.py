@@ -17,6 +17,7 @@ from ledgerlake.functions.calendar import null_attributes
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators.fact import sales_fact
 from ledgerlake.operators.gapfill import TOTAL
+from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.streaming.sources import read_batches, write_batch
 
 
@@ -77,7 +78,7 @@ def start_daily_sales(
     orders: DataFrame,
     product_dim: DataFrame,
     customer_dim: DataFrame,
-    out_path: str,
+    out_root: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -85,16 +86,23 @@ def start_daily_sales(
 
     The state is one row per day, so it stays small however many lines
     arrive, and no watermark is set: a line arriving weeks late still adds to
-    its own day. Each batch writes the complete per-day table to
-    ``out_path`` (overwrite), so the latest completed batch is what readers see.
+    its own day. Each batch publishes the complete per-day table as a new version
+    under ``out_root``: readers (``read_daily_sales``) see the latest whole one at any time.
     """
     daily = fact_rows(lines, orders, product_dim, customer_dim).groupBy("date").agg(
         F.sum("total_amount").cast(TOTAL).alias("total_amount"), F.count(F.lit(1)).alias("line_count")
     )
 
+    table = VersionedTable(spark, out_root, schemas.DAILY_SALES)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        table.replace(batch)
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_daily_sales(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest totals per day that ``start_daily_sales`` published."""
+    return VersionedTable(spark, out_root, schemas.DAILY_SALES).read()

@@ -60,9 +60,8 @@ def test_csv_sink_round_trip(spark, scratch):
         (2, "Bo", "0123", "b@x.test", "NA"),
     ]
     df = spark.createDataFrame(rows, schemas.CUSTOMER_DIM)
-    csv_drop.write_csv(df, scratch)
-    csv_drop.write_csv(df, scratch)
-    back = csv_drop.read_csv(spark, scratch, schemas.CUSTOMER_DIM)
+    csv_drop.write_csv(df, f"{scratch}/csv")
+    back = csv_drop.read_csv(spark, f"{scratch}/csv", schemas.CUSTOMER_DIM)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
@@ -91,8 +90,8 @@ def test_dump_statements_classified(spark):
 
 def test_export_then_load_gives_products_back(spark, sf001, scratch):
     products = read_table(spark, sf001, "product")
-    insert_dump.write_dump(insert_dump.insert_statements(products, "product"), scratch)
-    text = spark.read.text(scratch).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("statement"))
+    insert_dump.write_dump(insert_dump.insert_statements(products, "product"), f"{scratch}/dump")
+    text = spark.read.text(f"{scratch}/dump").select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("statement"))
     back = insert_dump.table_rows(insert_dump.classify(text), "product")
     assert back.exceptAll(products).count() == 0 and products.exceptAll(back).count() == 0
 

@@ -49,7 +49,7 @@ def test_fact_append_and_daily_totals_over_late_arrivals(spark, scratch):
     run()  # a restart with nothing new changes nothing
     assert _bag(sales_stream.read_fact(spark, f"{scratch}/out")) == _bag(wh.sales_fact)
     lines = report.sales_detail(wh.sales_fact, wh.product_dim, wh.customer_dim, wh.date_dim)
-    assert _bag(spark.read.parquet(f"{scratch}/daily")) == _bag(report.daily_sales(lines))
+    assert _bag(sales_stream.read_daily_sales(spark, f"{scratch}/daily")) == _bag(report.daily_sales(lines))
     added = sales_stream.read_calendar(spark, f"{scratch}/calendar", f"{scratch}/out").where(F.col("quarter").isNull())
     assert [r["date"] for r in added.collect()] == [dt.date(2023, 2, 10)]
 
