@@ -59,6 +59,31 @@ def test_documents_across_blocks(spark, scratch, block):
     ]
 
 
+def test_a_token_file_above_two_gigabytes(spark, scratch):
+    ends = [5, 700_000_000, 1_100_000_000]
+    with open(os.path.join(scratch, "large #1 100%"), "wb") as file:  # zeros between the separators take no disk
+        for end in ends:
+            file.seek(2 * end)
+            file.write(np.array([9], "<u2").tobytes())
+        file.truncate(2 * (ends[-1] + 4))
+    rows = token_files.document_lengths(spark, scratch, 9).orderBy("nth").collect()
+    assert [(r["start"], r["n_tokens"], r["ended"]) for r in rows] == [
+        (0, 5, True), (6, ends[1] - 6, True), (ends[1] + 1, ends[2] - ends[1] - 1, True), (ends[2] + 1, 3, False)
+    ]
+
+
+def test_token_files_in_a_store_that_only_spark_opens(spark, scratch):
+    with open(os.path.join(scratch, "a"), "wb") as file:
+        file.write(np.array([5, 9, 9, 1, 2, 3, 4, 9, 6], "<u2").tobytes())
+    link = "fs.viewfs.mounttable.tokens.link./in"
+    spark.conf.set(link, f"file://{scratch}")
+    try:
+        rows = token_files.document_lengths(spark, "viewfs://tokens/in", 9, block_tokens=4).orderBy("nth").collect()
+    finally:
+        spark.conf.unset(link)
+    assert [(r["start"], r["n_tokens"], r["ended"]) for r in rows] == [(0, 1, True), (2, 0, True), (3, 4, True), (8, 1, False)]
+
+
 def test_top_matches_equal_a_full_comparison(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(1500, 12)).round(1)
