@@ -57,11 +57,19 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 4000) -> TextModel:
-    """A text model from at most about ``sample_rows`` labelled texts, drawn by a hash of their content, copies once."""
+    """A text model of every labelled language, each from at most about ``sample_rows`` texts, copies once.
+
+    The texts are drawn by a hash of their content. A language's text with the least hash is always among them.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    sizes = rows.select("lang", place.alias("place")).groupBy("lang").agg(
+        F.approx_count_distinct("place").alias("texts"), F.min("place").alias("least")
+    )
+    share = F.least(F.lit(1.0), sample_rows / F.greatest("texts", F.lit(1)))
+    limits = sizes.select("lang", F.greatest("least", (share * (1 << 30)).cast("long")).alias("limit"))
+    drawn = rows.join(F.broadcast(limits), "lang").where(place <= F.col("limit")).select("lang", "text").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -150,6 +150,17 @@ def test_languages_of_pages(spark, sf001):
     assert language.page_languages(spark, odd.limit(0), model).count() == 0
 
 
+def test_a_rare_language_is_in_the_text_model(spark):
+    common = spark.range(3000).select(F.concat(F.lit("the bird sings "), "id").alias("text"), F.lit("en").alias("lang"))
+    copied = spark.range(3000).select(F.lit("der Vogel singt").alias("text"), F.lit("de").alias("lang"))
+    rare = spark.createDataFrame([("lintu laulaa", "fi"), ("fuglinn syngur", "is")], "text string, lang string")
+    docs = common.unionAll(copied).unionAll(rare)
+    for most in (1, 20):
+        model = language.fit_text_model(docs, sample_rows=most)
+        assert model.languages == ["de", "en", "fi", "is"]
+    assert model.languages[int(np.argmax(model.log_likelihoods("lintu laulaa")))] == "fi"
+
+
 def test_targets_stop_at_the_cap_and_share_the_excess():
     assert mixing.shared_out([100, 100, 1000], [5, 2, 1], 1500, 2) == [200, 200, 1100]
     assert mixing.shared_out([0, 10], [1, 1], 15, 2) == [0, 15]
