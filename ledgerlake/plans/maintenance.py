@@ -114,6 +114,8 @@ class VersionedTable:
 
 
 BUCKET = "_bucket"
+#: A table's number of buckets, kept with it as the outer partition of its files.
+BUCKETS = "_buckets"
 
 
 def key_bucket(key: str, buckets: int):
@@ -121,13 +123,20 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Write ``df`` as a table partitioned by key bucket, ready for ``merge_by_key``."""
-    df.withColumn(BUCKET, key_bucket(key, buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = None, bucket_rows: int = 1_000_000) -> None:
+    """Write ``df`` as a table partitioned by key bucket, ready for ``merge_by_key``.
+
+    Unless ``buckets`` is given, their number follows the table's size: one for
+    every ``bucket_rows`` rows, and at least 64.
+    """
+    if buckets is None:
+        buckets = max(64, -(-df.count() // bucket_rows))
+    rows = df.withColumns({BUCKETS: F.lit(buckets), BUCKET: key_bucket(key, buckets)})
+    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).drop(BUCKETS, BUCKET)
 
 
 def merge_by_key(
@@ -146,23 +155,27 @@ def merge_by_key(
     (dynamic partition overwrite); the rest of the table is not touched. The
     merged buckets are first written to ``staging_path``, because Spark does
     not overwrite a table that the same job reads. A rerun with the same
-    ``incoming`` gives the same table.
+    ``incoming`` gives the same table. The number of buckets is the one kept
+    with the table; ``buckets`` is for tables that keep none.
     """
     current = spark.read.parquet(path)
-    cols = [c for c in current.columns if c != BUCKET]
+    cols = [c for c in current.columns if c not in (BUCKETS, BUCKET)]
+    layout = [c for c in (BUCKETS, BUCKET) if c in current.columns]
+    if BUCKETS in layout and (row := current.select(BUCKETS).first()):
+        buckets = row[0]
     changed = materialize(incoming.select(*cols).subtract(current.select(*cols)), spark, "changed_rows")
-    inc = changed.withColumn(BUCKET, key_bucket(key, buckets))
+    inc = changed.withColumns({BUCKETS: F.lit(buckets), BUCKET: key_bucket(key, buckets)})
     touched = F.broadcast(inc.select(BUCKET).distinct())  # at most ``buckets`` rows
     kept = current.join(touched, BUCKET, "left_semi").join(inc.select(key), key, "left_anti")
-    merged = kept.select(*cols, BUCKET).unionByName(inc.select(*cols, BUCKET))
-    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging_path)
+    merged = kept.select(*cols, *layout).unionByName(inc.select(*cols, *layout))
+    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(*layout).parquet(staging_path)
     (
         spark.read.schema(merged.schema).parquet(staging_path)
-        .select(*cols, BUCKET)
+        .select(*cols, *layout)
         .repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*layout)
         .parquet(path)
     )
     return read_bucketed(spark, path).select(*cols)

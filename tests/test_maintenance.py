@@ -116,3 +116,22 @@ def test_a_merge_rewrites_only_buckets_with_changes(spark, scratch):
     assert len({os.path.dirname(f) for f in after ^ before}) == 1
     rows = {r["id"]: r["name"] for r in read_bucketed(spark, path).collect()}
     assert len(rows) == 200 and rows[3] == "new" and rows[4] == "name 4"
+
+
+def test_the_number_of_buckets_follows_the_table_and_stays_with_it(spark, scratch):
+    path = f"{scratch}/customers"
+    table = spark.range(130).select("id", F.lit("old").alias("name"))
+    maintenance.write_bucketed(table, path, "id", bucket_rows=1)
+    assert spark.read.parquet(path).select(maintenance.BUCKETS).distinct().collect() == [(130,)]
+    incoming = spark.range(100, 150).select("id", F.lit("new").alias("name"))
+    merged = maintenance.merge_by_key(spark, incoming, path, "id", f"{scratch}/staging")
+    assert sorted(map(tuple, merged.collect())) == [(i, "old" if i < 100 else "new") for i in range(150)]
+
+
+def test_a_merge_into_a_table_that_keeps_no_number_of_buckets(spark, scratch):
+    path = f"{scratch}/customers"
+    table = spark.range(20).select("id", F.lit("old").alias("name"), maintenance.key_bucket("id", 64).alias(maintenance.BUCKET))
+    table.write.partitionBy(maintenance.BUCKET).parquet(path)
+    incoming = spark.range(15, 25).select("id", F.lit("new").alias("name"))
+    merged = maintenance.merge_by_key(spark, incoming, path, "id", f"{scratch}/staging")
+    assert sorted(map(tuple, merged.collect())) == [(i, "old" if i < 15 else "new") for i in range(25)]
