@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, exact, language, maxscore, mixing, quality, secret_scan, sharding, simhash
+from ledgerlake.llm import bpe, divergence, exact, language, maxscore, mixing, packing, quality, secret_scan, sharding, simhash
 from ledgerlake.workspace import fresh_dir
 
 #: Output shards of a corpus; more than the writers of one run, few enough for large files.
@@ -87,3 +87,14 @@ def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every web page, with a text model learnt from the labelled documents."""
     model = language.fit_text_model(_documents(spark, source_dir))
     return language.page_languages(spark, spark.read.parquet(f"{source_dir}/pages.parquet"), model)
+
+
+def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4,096 tokens, with a checksum of its token ids."""
+    packed = packing.pack_documents(spark, _documents(spark, source_dir), packing.tokenizer_text(tokenizer))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each source of each language differs from the others, and the terms by which it stands out."""
+    return divergence.source_divergence(spark, _documents(spark, source_dir))
