@@ -38,7 +38,7 @@ def tokenizer_text(path: str | None = None) -> str:
         return file.read()
 
 
-def _byte_names() -> dict[str, int]:
+def byte_names() -> dict[str, int]:
     """The character that stands for each byte: itself where it prints, else the next one from 256 on."""
     prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
     rest = iter(range(256, 512))
@@ -51,7 +51,7 @@ class ByteBpe:
     def __init__(self, definition: str):
         self.definition = definition
         model = json.loads(definition)
-        names = _byte_names()
+        names = byte_names()
         ranks = {bytes(names[c] for c in token): n for token, n in model["model"]["vocab"].items() if set(token) <= names.keys()}
         added = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         for token in added:

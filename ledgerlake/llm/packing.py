@@ -11,7 +11,9 @@ filling dominates, and branches over them. A branch ends when it wastes more roo
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -27,7 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from ledgerlake.llm.bpe import byte_names
 from ledgerlake.workspace import materialize
 
 #: Lengths and how often each comes in one sequence.
@@ -35,7 +39,15 @@ Filling = tuple[tuple[int, int], ...]
 #: Fillings, and how many sequences are filled that way.
 Plan = list[tuple[Filling, int]]
 
-KNOWN_WORDS = 100_000
+#: Letters whose lower case and composed form are plain to tell.
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+WORD = re.compile(r"[^ \t-\r]+")
+#: What a tokenizer with word ends splits a text of such letters and ASCII into.
+PART = re.compile(rf"'(?:[sSdDtTmM]|[rRvV][eE]|[lL][lL])|[{LETTER}]+|[0-9]|[^ \t-\r0-9{LETTER}]+")
+PLAIN = re.compile(f"[{LETTER}]+")
+#: How the tokenizer writes bytes; blanks stay, as they part the words.
+NAMES = {byte: name for name, byte in byte_names().items() if byte != 32}
+KNOWN_PARTS = 500_000
 LONGEST_KNOWN = 48
 #: Tokens that a task gathers before it passes them on.
 BATCH_TOKENS = 1 << 20
@@ -48,30 +60,49 @@ def tokenizer_text(path: str | None = None) -> str:
 
 
 class WordCoder:
-    """Encodes with a tokenizer that drops white space, so that each word between blanks can be encoded on its own.
+    """Encodes with a tokenizer that drops white space and splits words from digits and other signs before merging.
 
-    Words seen before are looked up; at most ``KNOWN_WORDS`` are kept.
+    Each part can then be encoded on its own. Parts seen before are looked up; about ``KNOWN_PARTS`` are kept.
+    A text with signs of other alphabets is split at blanks only.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        coded = np.array(ids, "<u4").tobytes()
-        if len(word) <= LONGEST_KNOWN:
-            self.known[word] = coded
-        return coded
-
-    def encode(self, text: bytes) -> bytes:
-        """The token ids of a UTF-8 text, each as four little-endian bytes."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known, encode = self.known.get, self._encode
-        return b"".join([known(word) or encode(word) for word in text.split()])
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
+        added = [re.escape(token["content"]) for token in json.loads(definition)["added_tokens"]]
+        self.other = re.compile("|".join([rf"[^\x00-\x7f{LETTER}]", *added]))
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, parts: list[str]) -> dict[str, bytes]:
+        plain = [p for p in parts if PLAIN.fullmatch(p)]
+        # Nothing to compose or split: the lower-case letters' bytes go straight to the merges.
+        raw = " ".join(plain).lower().encode().decode("latin-1").translate(NAMES)
+        ids = np.array(self.merges.encode_batch_fast([raw], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+        coded = ids.tobytes()
+        found = {p: coded[a:b] for p, a, b in zip(plain, cuts, cuts[1:])}
+        for part in parts:
+            if part not in found:
+                found[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The token ids of a text, each as four little-endian bytes."""
+        parts = (WORD if self.other.search(text) else PART).findall(text)
+        coded = list(map(self.known.get, parts))
+        if None in coded:
+            new = self._learn(list({part for part, ids in zip(parts, coded) if ids is None}))
+            coded = [new[part] if ids is None else ids for part, ids in zip(parts, coded)]
+            if len(self.known) > KNOWN_PARTS:
+                self.known.clear()
+            self.known.update((part, ids) for part, ids in new.items() if len(part) <= LONGEST_KNOWN)
+        return b"".join(coded)
 
 
 @lru_cache(maxsize=1)
@@ -267,7 +298,7 @@ def token_pieces(
     """The pieces of each row: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, and ``nth`` of its length in its ``part``."""
     known = spark.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     names = ["row", "piece", "start", "length", "ids", "part", "nth"]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
 
@@ -281,7 +312,7 @@ def token_pieces(
         for batch in batches:
             found, held = [], 0
             for row, text in enumerate(batch.column(1)):
-                ids = coder.encode(text.as_py() or b"") + end
+                ids = coder.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     some = ids[at : at + 4 * capacity]
                     length = len(some) // 4
