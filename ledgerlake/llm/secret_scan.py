@@ -46,7 +46,8 @@ BASE_RULES = (
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
     Rule("code_host", r"gh[opsru]_[A-Za-z0-9]{36,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"),
+    # Only at the start of a run of token characters: else each "eyJ" in a long run would search all that follows.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", version=2),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 
