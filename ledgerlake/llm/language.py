@@ -25,7 +25,9 @@ WIDTH = 1 << 14
 PIECE = 1 << 20
 #: Neighbouring letter triples tell much the same, so a text counts as this many independent ones at most.
 EVIDENCE = 60
-HIDDEN = re.compile(r"<(script|style|nav|noscript|template)\b.*?</\1\s*>|<!--.*?-->", re.S | re.I)
+#: What readers don't see: how it opens, and how each kind closes.
+HIDDEN = re.compile(r"<(?:(script|style|nav|noscript|template)\b|!--)", re.I)
+CLOSED = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav", "noscript", "template")} | {None: re.compile("-->")}
 TAG = re.compile(r"<[^<>]*>")
 DECLARED = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.I)
 
@@ -56,10 +58,11 @@ class TextModel:
         return self.logs @ seen * (min(n, EVIDENCE) / n) if n else np.zeros(len(self.languages))
 
 
-def fit_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 4000) -> TextModel:
+def fit_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 4000) -> TextModel | None:
     """A text model of every labelled language, each from at most about ``sample_rows`` texts, copies once.
 
     The texts are drawn by a hash of their content. A language's text with the least hash is always among them.
+    None without labelled texts.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -81,13 +84,30 @@ def fit_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     counts: dict[str, np.ndarray] = {}
     for lang, part in drawn.mapInPandas(count, "lang string, counts binary").toLocalIterator():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(part)
-    if not counts:
-        raise ValueError("no labelled texts to learn languages from")
-    return TextModel(counts)
+    return TextModel(counts) if counts else None
+
+
+def without_hidden(page: str) -> str:
+    """The page without scripts, styles, navigation and comments; one that is never closed stays.
+
+    One pass: once a kind has no closing tag left, its further openings are not searched for one.
+    """
+    parts, done, at, unclosed = [], 0, 0, set()
+    while opened := HIDDEN.search(page, at):
+        at = opened.end()
+        kind = opened[1] and opened[1].lower()
+        if kind in unclosed:
+            continue
+        if closed := CLOSED[kind].search(page, at):
+            parts += page[done : opened.start()], " "
+            done = at = closed.end()
+        else:
+            unclosed.add(kind)
+    return "".join([*parts, page[done:]])
 
 
 def visible_text(page: str) -> str:
-    return html.unescape(TAG.sub(" ", HIDDEN.sub(" ", page)))
+    return html.unescape(TAG.sub(" ", without_hidden(page)))
 
 
 def address_parts(url: str | None) -> tuple[str, str, str]:
@@ -100,7 +120,7 @@ def address_parts(url: str | None) -> tuple[str, str, str]:
     return host, ".".join(labels[-2:]), labels[-1]
 
 
-def _evidence(spark: SparkSession, pages: DataFrame, model: TextModel, names: tuple[str, str, str]) -> DataFrame:
+def _evidence(spark: SparkSession, pages: DataFrame, model: TextModel | None, names: tuple[str, str, str]) -> DataFrame:
     known = spark.sparkContext.broadcast(model)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,7 +131,8 @@ def _evidence(spark: SparkSession, pages: DataFrame, model: TextModel, names: tu
                 out = pd.DataFrame([address_parts(u) for u in part["url"]], columns=["host", "domain", "suffix"], index=part.index)
                 out.insert(0, "page_id", part["page_id"])
                 out["declared"] = pd.Series([d or "none" for d in found], index=part.index, dtype="object")
-                out["logs"] = pd.Series([known.value.log_likelihoods(visible_text(p or "")) for p in part["html"]], index=part.index)
+                logs = [known.value and known.value.log_likelihoods(visible_text(p or "")) for p in part["html"]]
+                out["logs"] = pd.Series(logs, index=part.index, dtype="object")
                 yield out
 
     page_id, url, page = (F.col(n).alias(a) for n, a in zip(names, ("page_id", "url", "html")))
@@ -129,7 +150,7 @@ def _softmax(logs: list[Column]) -> list[Column]:
 def page_languages(
     spark: SparkSession,
     pages: DataFrame,
-    model: TextModel,
+    model: TextModel | None,
     lean: float = 4.0,
     names: tuple[str, str, str] = ("page_id", "url", "html"),
 ) -> DataFrame:
@@ -137,10 +158,14 @@ def page_languages(
 
     ``lean`` is how many pages the next wider group counts for in a host's, domain's or suffix's own share.
     A page never vouches for itself: its own text is taken out of these counts. Pages without
-    text are judged by the other evidence; a null address stands for a host of its own.
+    text are judged by the other evidence; a null address stands for a host of its own. Without a model,
+    of a corpus with no labelled text, every language but the declared one is null.
     """
-    langs = range(len(model.languages))
     rows = _evidence(spark, pages, model, names)
+    if model is None:
+        none = F.lit(None).cast("string")
+        return rows.select("page_id", none.alias("lang"), none.cast("double").alias("probability"), "declared", none.alias("text_lang"))
+    langs = range(len(model.languages))
     soft = _softmax([F.col("logs")[i] for i in langs])
     rows = materialize(rows.select("*", *[p.alias(f"p{i}") for i, p in enumerate(soft)]), spark, "page-evidence")
 
