@@ -23,6 +23,10 @@ from ledgerlake.workspace import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one task numbers in a sequence.
 ROWS_PER_PART = 5_000
+#: Output shards whose draws one task makes, and slots that one task fills.
+SHARDS_PER_PART = 1024
+SLOTS_PER_TASK = 1 << 17
+MOST_TASKS = 100_000
 
 
 @dataclass
@@ -152,12 +156,24 @@ def plan_mix(
 
 def _slots(spark: SparkSession, sources: list[Source], shard_slots: int, seed: int) -> DataFrame:
     """``shard``, ``nth`` source, ``block`` and ``turn``, how often the block was taken before, of each output slot."""
-    runs, done = [], np.zeros(len(sources), np.int64)
-    for shard, counts in enumerate(shard_draws([s.slots for s in sources], shard_slots, seed)):
-        runs += [(shard, i, int(done[i]), int(n), sources[i].blocks) for i, n in enumerate(counts) if n]
-        done += counts
-    runs = spark.createDataFrame(runs, "shard int, nth int, first long, n long, blocks long")
-    slots = runs.repartition("shard", "nth").select(
+    wanted, blocks = [s.slots for s in sources], [s.blocks for s in sources]
+    parts = max(1, -(-sum(wanted) // (shard_slots * SHARDS_PER_PART)))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (int(p) for batch in batches for p in batch["id"]):
+            # Each part has its share of every source's slots, which its shards then draw from.
+            done, ends = (np.array([n * p // parts for n in wanted], np.int64) for p in (part, part + 1))
+            for shard, counts in enumerate(shard_draws(ends - done, shard_slots, seed + part)):
+                nth = np.flatnonzero(counts)
+                # A part's shares are rounded, so it may have a last, small shard more.
+                number = part * (SHARDS_PER_PART + 1) + shard
+                yield pd.DataFrame({"shard": number, "nth": nth, "first": done[nth], "n": counts[nth], "blocks": np.array(blocks)[nth]})
+                done = done + counts
+
+    runs = spark.range(0, parts, 1, parts).mapInPandas(draw, "shard long, nth int, first long, n long, blocks long")
+    # The runs are few and small until they are expanded: only a stated number keeps them apart.
+    tasks = min(MOST_TASKS, -(-sum(wanted) // SLOTS_PER_TASK) + 1)
+    slots = runs.repartition(tasks).select(
         "shard", "nth", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
     )
     pick = F.pandas_udf(lambda i, n, k: pd.Series(permuted(i.to_numpy(), n.to_numpy(), k.to_numpy())), "long")
