@@ -65,10 +65,12 @@ class ByteBpe:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """The token ids of a text; without ``special``, the names of special tokens are ordinary text."""
         try:
-            return np.asarray(self.fast.encode_to_numpy(text, allowed_special="all"), np.int32)
+            return np.asarray(self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=()), np.int32)
         except ValueError:  # a run of millions of blanks is beyond the pattern matcher
+            self.plain.encode_special_tokens = not special
             return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -39,6 +39,14 @@ def test_encoding_equals_the_tokenizers_library(spark):
     assert bpe.encode_texts(spark, docs.limit(0), definition).count() == 0
 
 
+def test_names_of_special_tokens_can_be_ordinary_text():
+    coder = bpe.byte_bpe(bpe.tokenizer_text())
+    for text in ("a<|endoftext|>b", "<|endof<|endoftext|>text|>", " " * 1_500_000 + "<|endoftext|>"):
+        ids = coder.encode(text, special=False)
+        assert 50256 not in ids and coder.decode(ids) == text
+        assert 50256 in coder.encode(text)
+
+
 def test_a_run_of_blanks_beyond_the_pattern_matcher():
     text = " " * 1_500_000 + "x"
     coder = bpe.byte_bpe(bpe.tokenizer_text())
@@ -150,6 +158,26 @@ def test_languages_of_pages(spark, sf001):
     assert language.page_languages(spark, odd.limit(0), model).count() == 0
 
 
+def test_hidden_parts_of_a_page_go_once_they_are_closed():
+    pages = {
+        "a<script>x</script >b<!-- c --><!-- d": "a b <!-- d",
+        "<nav>a<nav>b</nav>c</nav><STYLE>d</style>e": " c</nav> e",
+        "<script>a<!-- </script> --> b": "  --> b",
+        "<template>a": "<template>a",
+        "<navy>a</nav>": "<navy>a</nav>",
+    }
+    assert {page: language.without_hidden(page) for page in pages} == pages
+    for opened in ("<nav>", "<!--", "<script><style><template>"):
+        assert language.visible_text(opened * (5_000_000 // len(opened))).strip() in ("", opened * (5_000_000 // len(opened)))
+
+
+def test_pages_without_labelled_documents_keep_the_declared_language(spark):
+    none = spark.createDataFrame([], "text string, lang string")
+    pages = spark.createDataFrame([(1, None, "<html lang=de>"), (2, None, None)], "page_id long, url string, html string")
+    found = language.page_languages(spark, pages, language.fit_text_model(none)).orderBy("page_id").collect()
+    assert [tuple(r) for r in found] == [(1, None, None, "de", None), (2, None, None, "none", None)]
+
+
 def test_a_rare_language_is_in_the_text_model(spark):
     common = spark.range(3000).select(F.concat(F.lit("the bird sings "), "id").alias("text"), F.lit("en").alias("lang"))
     copied = spark.range(3000).select(F.lit("der Vogel singt").alias("text"), F.lit("de").alias("lang"))
@@ -189,6 +217,17 @@ def test_a_mix_meets_its_targets(spark):
     assert mixing.words_taken(spark, docs.limit(0)).count() == 0
 
 
+def test_millions_of_slots_are_spread_over_tasks(spark):
+    sources = [mixing.Source(name, 0, blocks, slots=slots) for name, blocks, slots in (("a", 3_000_000, 6_000_000), ("b", 5_000, 1), (None, 4_000_000, 4_000_000))]
+    slots = mixing._slots(spark, sources, 512, 3)
+    sizes = slots.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 10_000_001 and len(sizes) > 20 and sizes.max() < 1_000_000
+    blocks = slots.groupBy("nth", "block").agg(F.count("*").alias("n")).groupBy("nth", "n").count().collect()
+    assert sorted(map(tuple, blocks)) == [(0, 2, 3_000_000), (1, 1, 1), (2, 1, 4_000_000)]
+    shards = slots.groupBy("shard").count().toPandas()["count"]
+    assert shards.max() == 512 and (shards < 512).sum() <= 20
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     rows = [(i, " ".join(f"{i}.{n}" for n in range(10 * i)) + "\n", f"s{i % 3}") for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
