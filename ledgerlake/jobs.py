@@ -24,12 +24,12 @@ from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators.fact import check_fact_keys, fact_key_violations
 from ledgerlake.operators.fact import sales_fact as build_fact
-from ledgerlake.plans import generate, report
+from ledgerlake.plans import baskets, customers, forecast, generate, report
 from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, read_published, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
 from ledgerlake.sources.tables import TABLE_FILES, Sources, read_sources, read_table
-from ledgerlake.streaming import deliveries
+from ledgerlake.streaming import deliveries, lateness
 from ledgerlake.streaming import sales as sales_stream
 from ledgerlake.streaming.sources import read_stream
 from ledgerlake.workspace import fresh_dir, materialize
@@ -337,6 +337,27 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.reconcile(spark, w.sales_fact, w.product_dim, w.customer_dim, w.base_calendar)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    return baskets.products_bought_together(spark, warehouse(spark, source_dir).sales_fact)
+
+
+def customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buying customer scored from 1 to 5 on recency, frequency and revenue."""
+    return customers.customer_scores(spark, warehouse(spark, source_dir).sales_fact)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers come back, by the month of their first purchase."""
+    return customers.cohort_retention(warehouse(spark, source_dir).sales_fact)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str, months: int = 3) -> DataFrame:
+    """Revenue per category forecast for the next months, and for the last ones as a test."""
+    w = warehouse(spark, source_dir)
+    return forecast.sales_forecast(spark, w.sales_fact, w.product_dim, months)
+
+
 # --- audits -----------------------------------------------------------------
 
 
@@ -540,3 +561,20 @@ def stream_csv_drop_ingest(spark: SparkSession, source_dir: str, root: str | Non
     query = deliveries.start_csv_drop_ingest(spark, _stream(spark, source_dir, "csv_lines"), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return deliveries.csv_drop_status(spark, f"{root}/out")
+
+
+def stream_late_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per delivery of order lines, how many are dated before the latest date of earlier deliveries."""
+    root = root or fresh_dir(spark, "stream_late_lines")
+    s = read_sources(spark, source_dir)
+    query = lateness.start_late_lines(
+        spark,
+        _stream(spark, source_dir, "line_deliveries"),
+        s.orders,
+        dims.product_dim(s.product),
+        dims.customer_dim(s.customer),
+        f"{root}/out",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return lateness.read_late_lines(spark, f"{root}/out")

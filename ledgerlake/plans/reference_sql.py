@@ -260,6 +260,21 @@ FROM order_dim o
 WHERE o.product_id IN (SELECT product_id FROM product_dim) AND o.customer_id IN (SELECT customer_id FROM customer_dim)
 GROUP BY ALL
 """.replace("{ws}", STRIP_CHARS))
+# The fact over delivered lines, which keep the number of their delivery.
+LATE_LINES_SQL = _q(f"""
+, nd AS ({_norm_select((*_LINE_COLS, 'delivery_no'), _LINE_STR, 'line_deliveries')}),
+f AS (
+  SELECT l.delivery_no, o.order_date AS date FROM no o JOIN nd l ON o.order_id = l.order_id
+  WHERE {_not_null(_ORDER_COLS, 'o.')} AND {_not_null(_LINE_COLS, 'l.')}
+    AND l.product_id IN (SELECT product_id FROM product_dim) AND o.customer_id IN (SELECT customer_id FROM customer_dim)),
+d AS (SELECT DISTINCT delivery_no FROM line_deliveries),
+w AS (SELECT d.delivery_no, max(f.date) AS high_water FROM d LEFT JOIN f ON f.delivery_no < d.delivery_no GROUP BY 1)
+SELECT w.delivery_no, count(f.date) AS line_count, w.high_water,
+       count(f.date) FILTER (f.date < w.high_water) AS late_lines,
+       CAST(max(w.high_water - f.date) FILTER (f.date < w.high_water) AS INT) AS max_lag_days
+FROM w LEFT JOIN f USING (delivery_no) GROUP BY w.delivery_no, w.high_water
+""")
+
 CUSTOMER_ORDER_SUMMARY_SQL = _q("""
 SELECT f.customer_id, c.full_name, min(f.date) AS first_date, max(f.date) AS last_date,
        count(DISTINCT f.order_id) AS order_count, count(*) AS line_count,
@@ -268,6 +283,40 @@ FROM sales_fact f JOIN customer_dim c ON f.customer_id = c.customer_id
 GROUP BY f.customer_id, c.full_name
 """)
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q("""
+, item AS (SELECT DISTINCT order_id, product_id FROM sales_fact),
+held AS (SELECT product_id, count(*) AS n FROM item GROUP BY 1),
+pair AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM item a JOIN item b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM item) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pair JOIN held a ON a.product_id = product_a JOIN held b ON b.product_id = product_b
+""")
+
+CUSTOMER_SCORES_SQL = _q("""
+, c AS (
+  SELECT customer_id, CAST((SELECT max(date) FROM sales_fact) - max(date) AS INT) AS days_since_last,
+         count(DISTINCT order_id) AS order_count, CAST(sum(total_amount) AS DECIMAL(29,4)) AS total_amount
+  FROM sales_fact GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY days_since_last DESC) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER () AS INT) AS monetary_score
+FROM c
+""")
+
+COHORT_RETENTION_SQL = _q("""
+, f AS (SELECT *, min(date) OVER (PARTITION BY customer_id) AS first_date FROM sales_fact),
+size AS (SELECT last_day(first_date) AS cohort, count(DISTINCT customer_id) AS n FROM f GROUP BY 1),
+m AS (
+  SELECT last_day(first_date) AS cohort, CAST(datediff('month', first_date, date) AS INT) AS months_after,
+         count(DISTINCT customer_id) AS active, CAST(sum(total_amount) AS DECIMAL(29,4)) AS total
+  FROM f GROUP BY 1, 2)
+SELECT cohort AS cohort_month_end, months_after, n AS cohort_customers, active AS active_customers,
+       active / n AS retention, total AS total_amount
+FROM m JOIN size USING (cohort)
+""")
+
 TOP_PRODUCTS_BY_CATEGORY_SQL = _q("""
 , per_product AS (
   SELECT product_category, product_name, count(*) AS line_count, CAST(SUM(total_amount) AS DECIMAL(29,4)) AS total_amount
@@ -350,6 +399,10 @@ ORACLES = {
     "order_status_mix": ORDER_STATUS_MIX_SQL,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
     "top_products_by_category": TOP_PRODUCTS_BY_CATEGORY_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_scores": CUSTOMER_SCORES_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "stream_late_lines": LATE_LINES_SQL,
     "extract_sources": EXTRACT_SOURCES_SQL,
     "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
     "export_insert_dump": EXPORT_INSERT_DUMP_SQL,

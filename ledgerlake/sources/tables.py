@@ -19,6 +19,7 @@ TABLE_FILES = {
     "product": "products",
     "orders": "shop_orders",
     "order_items": "order_lines",
+    "line_deliveries": "line_deliveries",
     "dump_lines": "dump_lines",
     "csv_lines": "csv_lines",
 }

@@ -28,6 +28,6 @@ def duck(data_dir):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("shop_customers", "products", "shop_orders", "order_lines", "dump_lines", "csv_lines"):
+    for t in ("shop_customers", "products", "shop_orders", "order_lines", "line_deliveries", "dump_lines", "csv_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
