@@ -26,13 +26,13 @@ from ledgerlake.operators.fact import check_fact_keys, fact_key_violations
 from ledgerlake.operators.fact import sales_fact as build_fact
 from ledgerlake.plans import baskets, customers, forecast, generate, report
 from ledgerlake.plans.maintenance import VersionedTable
-from ledgerlake.plans.warehouse import Warehouse, build_warehouse, read_published, refresh_warehouse
+from ledgerlake.plans.warehouse import Warehouse, build_warehouse, check_source_keys, read_published, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
 from ledgerlake.sources.tables import TABLE_FILES, Sources, read_sources, read_table
 from ledgerlake.streaming import deliveries, lateness
 from ledgerlake.streaming import sales as sales_stream
 from ledgerlake.streaming.sources import read_stream
-from ledgerlake.workspace import fresh_dir, materialize
+from ledgerlake.workspace import fresh_dir, materialize, run_id
 
 
 def warehouse(spark: SparkSession, source_dir: str, derive: bool = False) -> Warehouse:
@@ -199,6 +199,7 @@ def warehouse_from_csv(
     csv_drop.ingest_csv_drop(read_table(spark, source_dir, "csv_lines"), loaded)
     tables = {table: spark.read.schema(schema).parquet(f"{loaded}/{table}") for _, table, schema in csv_drop.DELIVERY_FILES}
     sources = Sources(tables["customer"], tables["product"], tables["orders"], tables["order_items"])
+    check_source_keys(sources)
     root = root or fresh_dir(spark, "warehouse")
     refresh_warehouse(spark, sources, root, calendar_start, calendar_end)
     return report.sales_by_category_quarter(published_lines(spark, root))
@@ -386,11 +387,11 @@ def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.late_orders(read_table(spark, source_dir, "orders"), days=7)
 
 
-def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows in, kept and dropped per cleaning step, dropped rows quarantined."""
+def cleaning_rejects(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rows in, kept and dropped per cleaning step; each run keeps its dropped rows in a folder of its own under ``root``."""
     s = read_sources(spark, source_dir)
     return audits.cleaning_rejects(
-        spark, s.customer, s.product, s.orders, s.order_items, fresh_dir(spark, "quarantine")
+        spark, s.customer, s.product, s.orders, s.order_items, f"{root}/{run_id()}" if root else fresh_dir(spark, "quarantine")
     )
 
 
@@ -411,15 +412,15 @@ def csv_sink(spark: SparkSession, source_dir: str, root: str | None = None) -> D
     return csv_drop.read_csv(spark, table.current_path(), schemas.CUSTOMER_DIM)
 
 
-def ingest_csv_drop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load delivered CSV folders into the operational tables; status per file."""
-    return csv_drop.ingest_csv_drop(read_table(spark, source_dir, "csv_lines"), fresh_dir(spark, "operational"))
+def ingest_csv_drop(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Add delivered CSV folders to the operational tables under ``root``; status per file."""
+    return csv_drop.ingest_csv_drop(read_table(spark, source_dir, "csv_lines"), root or fresh_dir(spark, "operational"))
 
 
-def load_insert_dump(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the INSERT dump into four typed tables; counts per kind of line."""
+def load_insert_dump(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Add the INSERT dump's rows to the four typed tables under ``root``; counts per kind of line."""
     classified = materialize(insert_dump.classify(read_table(spark, source_dir, "dump_lines")), spark, "dump_parsed")
-    return insert_dump.load_insert_dump(classified, fresh_dir(spark, "dump_tables"))
+    return insert_dump.load_insert_dump(classified, root or fresh_dir(spark, "dump_tables"))
 
 
 def dump_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,22 +450,22 @@ def extract_sources(spark: SparkSession, source_dir: str, root: str | None = Non
 # a larger synthetic one). No value of the table is used.
 
 
-def gen_customers(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
-    """Synthetic customers, as many as the customer table holds."""
+def gen_customers(spark: SparkSession, source_dir: str, seed: int = 0, n: int | None = None) -> DataFrame:
+    """``n`` synthetic customers, by default as many as the customer table holds."""
     target = read_table(spark, source_dir, "customer")
-    return generate.conform_to(generate.gen_customers(spark, target.count(), seed), target.schema)
+    return generate.conform_to(generate.gen_customers(spark, target.count() if n is None else n, seed), target.schema)
 
 
-def gen_products(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
-    """A synthetic product catalogue, as large as the real one."""
+def gen_products(spark: SparkSession, source_dir: str, seed: int = 0, n: int | None = None) -> DataFrame:
+    """A synthetic catalogue of ``n`` products, by default as large as the real one."""
     target = read_table(spark, source_dir, "product")
-    return generate.conform_to(generate.gen_products(spark, target.count(), seed), target.schema)
+    return generate.conform_to(generate.gen_products(spark, target.count() if n is None else n, seed), target.schema)
 
 
-def gen_orders(spark: SparkSession, source_dir: str, seed: int = 0, customer_id: int = 1) -> DataFrame:
-    """Synthetic orders of one customer, as many as the order table holds."""
+def gen_orders(spark: SparkSession, source_dir: str, seed: int = 0, customer_id: int = 1, n: int | None = None) -> DataFrame:
+    """``n`` synthetic orders of one customer, by default as many as the order table holds."""
     target = read_table(spark, source_dir, "orders")
-    return generate.conform_to(generate.gen_orders(spark, target.count(), seed, customer_id), target.schema)
+    return generate.conform_to(generate.gen_orders(spark, target.count() if n is None else n, seed, customer_id), target.schema)
 
 
 def gen_order_items(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:

@@ -111,6 +111,16 @@ def _duplicates(df: DataFrame, key: str, name: str) -> DataFrame:
     return _metric(per_key.agg(F.count(F.when(F.col("c") > 1, 1)).alias("n")), name)
 
 
+def check_source_keys(sources: Sources) -> None:
+    """Raise ``DuplicateKeyError`` if a customer or product is in its source table more than once, complete or not."""
+    counted = _duplicates(sources.customer.where("customer_id IS NOT NULL"), "customer_id", "customer").unionByName(
+        _duplicates(sources.product.where("product_id IS NOT NULL"), "product_id", "product")
+    )
+    repeated = {r["metric"]: r["n"] for r in counted.collect() if r["n"]}
+    if repeated:
+        raise DuplicateKeyError(f"repeated keys: {repeated}")
+
+
 def validation_metrics(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Duplicate keys, fact key violations and row counts of a built warehouse, in one job.
 

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerlake import schemas
 from ledgerlake.functions.text import normalize_missing, strip
+from ledgerlake.workspace import fresh_dir
 
 # Delivered file name -> (operational table, schema), in load order.
 DELIVERY_FILES = (
@@ -76,15 +77,17 @@ def typed_value(raw: Column, dtype) -> Column:
     return strip(raw).try_cast(dtype)
 
 
-def bind_by_header(csv_lines: DataFrame, file: str, schema: StructType, normalize: bool = True) -> DataFrame:
+def bind_by_header(csv_lines: DataFrame, file: str, schema: StructType, normalize: bool = True, copies: bool = True) -> DataFrame:
     """Typed rows of every delivered file named ``file``, values bound by header name.
 
     Adds ``file_name`` and ``line_no`` to ``schema``'s columns. Empty fields
     are null; with ``normalize`` missing-value tokens become null too.
-    A column absent from a file's header is null for that file's rows.
+    A column absent from a file's header is null for that file's rows. Rows equal in ``file_name``
+    and ``line_no`` are copies of one delivered record; ``copies=False`` says that there are none.
     """
-    # Rows equal in (file_name, line_no) are copies of one delivered record.
-    files = csv_lines.where(base_name(F.col("file_name")) == F.lit(file)).dropDuplicates(["file_name", "line_no"])
+    files = csv_lines.where(base_name(F.col("file_name")) == F.lit(file))
+    if copies:
+        files = files.dropDuplicates(["file_name", "line_no"])
     commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
     # No header names more columns than it has commas, plus one; further fields of a record have no column.
     width = (files.where(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
@@ -112,9 +115,9 @@ def bind_by_header(csv_lines: DataFrame, file: str, schema: StructType, normaliz
     return raw.select("file_name", "line_no", *[typed_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_delivered(csv_lines: DataFrame, file: str, schema: StructType, normalize: bool = True) -> DataFrame:
+def read_delivered(csv_lines: DataFrame, file: str, schema: StructType, normalize: bool = True, copies: bool = True) -> DataFrame:
     """``bind_by_header`` without the file bookkeeping columns."""
-    return bind_by_header(csv_lines, file, schema, normalize).select(*[f.name for f in schema.fields])
+    return bind_by_header(csv_lines, file, schema, normalize, copies).select(*[f.name for f in schema.fields])
 
 
 def file_counts(csv_lines: DataFrame) -> DataFrame:
@@ -168,11 +171,21 @@ def ingest_csv_drop(csv_lines: DataFrame, target_root: str) -> DataFrame:
     append (one Spark job, committed as a whole) under ``target_root``.
     Folders lacking a file are reported as ``missing`` and do not stop the
     others. Returns ``folder, table_name, status, row_count``.
+
+    The deliveries are read once: their records are written without copies, apart by kind of file, and
+    each table is loaded from its own part.
     """
-    root = target_root.rstrip("/")
+    spark, root = csv_lines.sparkSession, target_root.rstrip("/")
+    names = [file for file, _, _ in DELIVERY_FILES]
+    kind = F.when(base_name(F.col("file_name")).isin(names), base_name(F.col("file_name"))).otherwise("other")
+    path = fresh_dir(spark, "delivered-records")
+    records = csv_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    records.withColumn("kind", kind).write.partitionBy("kind").parquet(path)
+    records = spark.read.schema(StructType([*records.schema.fields, StructField("kind", StringType())])).parquet(path)
     for file, table, schema in DELIVERY_FILES:
-        read_delivered(csv_lines, file, schema).write.mode("append").parquet(f"{root}/{table}")
-    return delivery_manifest(csv_lines).select("folder", "table_name", "status", "row_count")
+        own = records.where(F.col("kind") == file)
+        read_delivered(own, file, schema, copies=False).write.mode("append").parquet(f"{root}/{table}")
+    return delivery_manifest(records).select("folder", "table_name", "status", "row_count")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

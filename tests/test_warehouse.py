@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake import jobs, schemas
 from ledgerlake.operators.fact import KeyCheckError, check_fact_keys, fact_key_violations
 from ledgerlake.plans.warehouse import DuplicateKeyError, build_warehouse, published_counts, read_published, refresh_warehouse
-from ledgerlake.sources.tables import Sources
+from ledgerlake.sources import csv_drop
+from ledgerlake.sources.tables import Sources, read_table
 from tests import fixtures
 
 
@@ -40,7 +42,6 @@ def test_key_check_counts_and_raises(spark):
 
 
 def test_reports_over_the_published_warehouse_match_the_sources(spark, sf0001, scratch):
-    from ledgerlake import jobs
     from ledgerlake.plans import report
     from ledgerlake.plans.report import SalesFilter
     from ledgerlake.sources.tables import read_sources
@@ -55,8 +56,6 @@ def test_reports_over_the_published_warehouse_match_the_sources(spark, sf0001, s
 
 
 def test_csv_deliveries_reach_the_category_report(spark, scratch):
-    from ledgerlake import jobs, schemas
-
     # Made-up delivery files for the test, sold in 2023.
     files = {
         "customers.csv": ["customer_id,first_name,last_name,email,phone_number,address,city,state,zip_code", "5,Ida,Moor,i@example.com,1,1 Way,Ton,ME,00123"],
@@ -73,3 +72,34 @@ def test_csv_deliveries_reach_the_category_report(spark, scratch):
     stored = jobs.stored_report(spark, root).where("dataset = 'brand'").first()
     assert (stored["label"], stored["line_count"]) == ("Acme", 1)
     assert jobs.warehouse_from_csv(spark, scratch, calendar_end="2022-12-31").count() == 0
+
+    # The same customer again, without a last name: cleaning would drop the row, the key is still taken.
+    again = [("e/customers.csv", 1, files["customers.csv"][0]), ("e/customers.csv", 2, "5,Ida,,i@example.com,1,1 Way,Ton,ME,00123")]
+    spark.createDataFrame(again, schemas.CSV_LINES).write.mode("append").parquet(f"{scratch}/csv_lines.parquet")
+    with pytest.raises(DuplicateKeyError):
+        jobs.warehouse_from_csv(spark, scratch, root=root)
+
+
+def test_loads_add_to_standing_tables(spark, sf0001, scratch):
+    for job, table in ((jobs.ingest_csv_drop, "customer"), (jobs.load_insert_dump, "orders")):
+        root, rows = f"{scratch}/{job.__name__}", []
+        for _ in range(2):
+            job(spark, sf0001, root=root)
+            rows.append(spark.read.parquet(f"{root}/{table}").count())
+        assert rows[1] == 2 * rows[0] > 0
+    for _ in range(2):
+        dropped = {r["step"]: r["dropped_rows"] for r in jobs.cleaning_rejects(spark, sf0001, root=f"{scratch}/rejects").collect()}
+    assert spark.read.parquet(f"{scratch}/rejects/*/customer_dim").count() == 2 * dropped["customer_dim"] > 0
+
+
+def test_csv_deliveries_are_read_once(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "csv_lines")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    csv_drop.ingest_csv_drop(lines.mapInArrow(counted, lines.schema), scratch).collect()
+    assert seen.value == lines.count()
