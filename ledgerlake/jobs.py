@@ -22,9 +22,10 @@ from ledgerlake.functions.text import normalize_missing
 from ledgerlake.operators import audits
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
+from ledgerlake.operators.erasure import without_erased
 from ledgerlake.operators.fact import check_fact_keys, fact_key_violations
 from ledgerlake.operators.fact import sales_fact as build_fact
-from ledgerlake.plans import baskets, customers, forecast, generate, report
+from ledgerlake.plans import baskets, customers, forecast, generate, recommend, report
 from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse, check_source_keys, read_published, refresh_warehouse
 from ledgerlake.sources import csv_drop, insert_dump, staging
@@ -359,6 +360,11 @@ def sales_forecast(spark: SparkSession, source_dir: str, months: int = 3) -> Dat
     return forecast.sales_forecast(spark, w.sales_fact, w.product_dim, months)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, hold_back_days: int = 0) -> DataFrame:
+    """Ten products for each customer that they have not bought, from what customers with similar purchases bought."""
+    return recommend.product_recommendations(spark, warehouse(spark, source_dir).sales_fact, hold_back_days=hold_back_days)
+
+
 # --- audits -----------------------------------------------------------------
 
 
@@ -382,6 +388,12 @@ def shared_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.shared_name_groups(product_dim(spark, source_dir), customer_dim(spark, source_dir))
 
 
+def lost_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue that never reaches the report, per column whose missing value or unknown key is at fault."""
+    s = read_sources(spark, source_dir)
+    return audits.lost_revenue(s.customer, s.product, s.orders, s.order_items)
+
+
 def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders dated more than seven days before an earlier-arriving order."""
     return audits.late_orders(read_table(spark, source_dir, "orders"), days=7)
@@ -390,8 +402,9 @@ def late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rows in, kept and dropped per cleaning step; each run keeps its dropped rows in a folder of its own under ``root``."""
     s = read_sources(spark, source_dir)
+    customer, orders = (without_erased(spark, t, root) if root else t for t in (s.customer, s.orders))
     return audits.cleaning_rejects(
-        spark, s.customer, s.product, s.orders, s.order_items, f"{root}/{run_id()}" if root else fresh_dir(spark, "quarantine")
+        spark, customer, s.product, orders, s.order_items, f"{root}/{run_id()}" if root else fresh_dir(spark, "quarantine")
     )
 
 

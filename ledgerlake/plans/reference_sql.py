@@ -360,6 +360,33 @@ UNION ALL
 SELECT 'category_mix', product_category, NULL, NULL, count(*), NULL FROM detail WHERE product_category IS NOT NULL GROUP BY product_category
 """)
 
+
+def _null_causes(table: str, source: str, columns, key: str) -> str:
+    """Lines (``line``) with a null in a column of ``source``, one SELECT per column."""
+    join = "" if source == "l" else f" JOIN {source} s ON s.{key} = l.{key}"
+    of = "l" if source == "l" else "s"
+    return " UNION ALL ".join(f"SELECT line, amount, '{table}' AS t, '{c}' AS c FROM l{join} WHERE {of}.{c} IS NULL" for c in columns)
+
+
+LOST_REVENUE_SQL = _q(f"""
+, l AS (
+  SELECT row_number() OVER () AS line, nl.*, o.customer_id, CAST(quantity AS DECIMAL(10,0)) * nl.product_price AS amount
+  FROM nl LEFT JOIN no o ON o.order_id = nl.order_id WHERE quantity IS NOT NULL AND nl.product_price IS NOT NULL),
+causes AS (
+  {_null_causes('order_lines', 'l', _LINE_COLS, '')}
+  UNION ALL {_null_causes('shop_orders', 'no', _ORDER_COLS, 'order_id')}
+  UNION ALL {_null_causes('products', 'np', _PRODUCT_COLS, 'product_id')}
+  UNION ALL {_null_causes('shop_customers', 'nc', _CUSTOMER_COLS, 'customer_id')}
+  UNION ALL SELECT line, amount, 'shop_orders', 'order_id' FROM l WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM no)
+  UNION ALL SELECT line, amount, 'products', 'product_id' FROM l WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM np)
+  UNION ALL SELECT line, amount, 'shop_customers', 'customer_id' FROM l
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM nc)),
+counted AS (SELECT *, count(*) OVER (PARTITION BY line) AS n FROM causes)
+SELECT t AS table_name, c AS column_name, count(*) AS line_count, CAST(sum(amount) AS DECIMAL(29,4)) AS total_amount,
+       count(*) FILTER (n = 1) AS sole_line_count, CAST(coalesce(sum(amount) FILTER (n = 1), 0) AS DECIMAL(29,4)) AS sole_amount
+FROM counted GROUP BY ALL
+""")
+
 # Query name -> reference SQL.
 ORACLES = {
     "normalize_missing": NORMALIZE_MISSING_SQL,
@@ -394,6 +421,7 @@ ORACLES = {
     "orders_without_lines": ORDERS_WITHOUT_LINES_SQL,
     "price_deviation_lines": PRICE_DEVIATION_LINES_SQL,
     "shared_name_groups": SHARED_NAME_GROUPS_SQL,
+    "lost_revenue": LOST_REVENUE_SQL,
     "late_orders": LATE_ORDERS_SQL,
     "cleaning_rejects": CLEANING_REJECTS_SQL,
     "order_status_mix": ORDER_STATUS_MIX_SQL,

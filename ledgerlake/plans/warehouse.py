@@ -21,6 +21,7 @@ from ledgerlake import schemas
 from ledgerlake.concurrency import run_together
 from ledgerlake.operators import calendar as cal
 from ledgerlake.operators import dimensions as dims
+from ledgerlake.operators.erasure import without_erased
 from ledgerlake.operators.fact import KeyCheckError, sales_fact
 from ledgerlake.sources.tables import Sources
 from ledgerlake.workspace import run_id
@@ -171,7 +172,8 @@ def refresh_warehouse(
 
     Each table is written once and read back for the steps after it: the
     order-line join runs once although the calendar backfill and the fact both
-    need it, and the sources are scanned once each.
+    need it, and the sources are scanned once each. Customers whose data was erased
+    under ``root`` stay erased, whatever the sources hold.
     """
     version = run_id()
     base_path = f"{root.rstrip('/')}/versions/{version}"
@@ -184,7 +186,7 @@ def refresh_warehouse(
     # side by side; each wave waits for the tables the next one reads.
     _write_all(
         [
-            (dims.customer_dim(sources.customer), paths["customer_dim"], None),
+            (dims.customer_dim(without_erased(spark, sources.customer, root)), paths["customer_dim"], None),
             (dims.product_dim(sources.product), paths["product_dim"], None),
             (dims.order_dim(sources.orders, sources.order_items), paths["order_dim"], ["order_date"]),
         ]

@@ -46,3 +46,18 @@ def test_reports_read_the_stored_rollup(spark, sf0001, scratch):
     jobs.sales_rollup(spark, sf0001, root=scratch)
     stored, direct = jobs.rollup_report(spark, scratch), jobs.sales_report(spark, sf0001)
     assert sorted(map(str, stored.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_lost_revenue_names_every_cause_and_those_that_stand_alone(spark):
+    src = fixtures.sources(spark)
+    found = {tuple(r) for r in audits.lost_revenue(src.customer, src.product, src.orders, src.order_items).collect()}
+    assert found == {
+        ("shop_orders", "order_id", 1, Decimal(20), 1, Decimal(20)),
+        ("products", "product_description", 1, Decimal(100), 1, Decimal(100)),
+        ("shop_customers", "city", 1, Decimal(20), 1, Decimal(20)),
+    }
+    nobody = audits.lost_revenue(src.customer.limit(0), src.product, src.orders, src.order_items.where("order_item_id IN (1, 7)"))
+    assert {tuple(r) for r in nobody.collect()} == {
+        ("shop_customers", "customer_id", 2, Decimal(137), 1, Decimal(37)),
+        ("products", "product_description", 1, Decimal(100), 0, Decimal(0)),
+    }
