@@ -35,6 +35,18 @@ def test_all_pairs_within_two_edits_are_found(spark, longest):
     assert found == {frozenset((a, b)) for i, a in enumerate(texts) for b in texts[i + 1 :] if distance(a, b) <= 2}
 
 
+def test_looking_up_many_texts_needs_no_large_broadcast(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefgh ") for _ in range(40)) for _ in range(1500)]
+    frame = spark.createDataFrame([(t,) for text in texts for t in (text, text[1:])], "text string")
+    before = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        assert similar_pairs(spark, frame).count() == len(texts)
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", before)
+
+
 def test_people_are_chained_and_equal_accounts_belong_together(spark):
     rows = [
         (7, "Ann Lee", "1 High Road"), (3, "Ann Leé", "1 High Rd"), (5, "Ann Lee", "1 High Road"), (9, "An Lee", "1 High Roads"),
