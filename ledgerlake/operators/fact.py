@@ -21,14 +21,15 @@ def line_amount(quantity="quantity", price="product_price"):
     return (F.col(quantity) * F.col(price)).cast(MONEY)
 
 
-def sales_fact(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
+def sales_fact(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per order line whose product and customer are in their dimensions.
 
     Both lookups are semi-joins on the key alone: no dimension column is
     carried through the shuffle, and a repeated order line stays repeated.
     Adaptive execution turns either join into a broadcast when the dimension
     turns out small at run time, and splits a hot product or customer key
-    across tasks when it does not.
+    across tasks when it does not. ``carry`` names further columns of
+    ``order_dim`` to keep.
     """
     kept = order_dim.join(product_dim.select("product_id"), "product_id", "left_semi").join(
         customer_dim.select("customer_id"), "customer_id", "left_semi"
@@ -39,6 +40,7 @@ def sales_fact(order_dim: DataFrame, product_dim: DataFrame, customer_dim: DataF
         "product_id",
         "customer_id",
         line_amount().alias("total_amount"),
+        *carry,
     )
 
 

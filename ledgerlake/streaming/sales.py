@@ -21,9 +21,11 @@ from ledgerlake.plans.maintenance import VersionedTable
 from ledgerlake.streaming.sources import read_batches, write_batch
 
 
-def fact_rows(lines: DataFrame, orders: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
-    """Fact rows for ``lines`` (a stream or a table) against static orders and dimensions."""
-    return sales_fact(dims.order_dim(orders, lines), product_dim, customer_dim)
+def fact_rows(
+    lines: DataFrame, orders: DataFrame, product_dim: DataFrame, customer_dim: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Fact rows for ``lines`` (a stream or a table) against static orders and dimensions, with the lines' columns ``carry``."""
+    return sales_fact(dims.order_dim(orders, lines, carry), product_dim, customer_dim, carry)
 
 
 def start_fact_append(

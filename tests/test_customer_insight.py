@@ -182,3 +182,22 @@ def test_late_lines_survive_a_restart(spark, scratch, per_batch):
         (4, 0, january, 0, None),
         (5, 3, january, 2, 349),
     ]
+
+
+def test_orders_are_read_once_however_many_deliveries_arrive_together(spark, scratch):
+    src, read = sources(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(order_id):
+        read.add(1)
+        return order_id
+
+    orders = src.orders.withColumn("order_id", seen.asNondeterministic()("order_id"))
+    rows = [(*line, number) for number, line in enumerate(order_items(), 1)]
+    spark.createDataFrame(rows, schemas.LINE_DELIVERIES).coalesce(1).write.parquet(f"{scratch}/in/1")
+    arrived = read_stream(spark, f"{scratch}/in", schemas.LINE_DELIVERIES)
+    lateness.start_late_lines(
+        spark, arrived, orders, dims.product_dim(src.product), dims.customer_dim(src.customer), f"{scratch}/out", f"{scratch}/progress"
+    ).awaitTermination()
+    assert lateness.read_late_lines(spark, f"{scratch}/out").count() == len(rows)
+    assert read.value == src.orders.count()
